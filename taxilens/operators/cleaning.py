@@ -97,3 +97,82 @@ def cleaning_audit(trips: DataFrame, box: BoundingBox = NYC) -> DataFrame:
 def trip_columns(df: DataFrame) -> DataFrame:
     """Only the 11 trip columns, in export order."""
     return df.select(*TRIP_COLUMNS)
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+# Reference answers in DuckDB's dialect over a view ``taxi_trips``, used by the
+# tests to check the Spark jobs row for row.
+
+
+def _district_sql(lon: str, lat: str) -> str:
+    return (
+        f"CASE WHEN {lon} > -73.9784855::DOUBLE AND {lat} > 40.729003::DOUBLE THEN 1 "
+        f"WHEN {lat} > 40.729003::DOUBLE THEN 2 "
+        f"WHEN {lon} > -73.9784855::DOUBLE THEN 3 ELSE 4 END"
+    )
+
+
+RAW_KM_SQL = """CASE
+    WHEN pickup_latitude IS NULL OR pickup_longitude IS NULL OR dropoff_latitude IS NULL OR dropoff_longitude IS NULL
+      OR isnan(pickup_latitude) OR isnan(pickup_longitude) OR isnan(dropoff_latitude) OR isnan(dropoff_longitude) THEN NULL
+    WHEN pickup_latitude = dropoff_latitude AND pickup_longitude = dropoff_longitude THEN 0.0::DOUBLE
+    ELSE 111.18957696::DOUBLE * degrees(acos(least(1.0::DOUBLE, greatest(-1.0::DOUBLE,
+        sin(radians(pickup_latitude)) * sin(radians(dropoff_latitude))
+        + cos(radians(pickup_latitude)) * cos(radians(dropoff_latitude)) * cos(radians(pickup_longitude - dropoff_longitude))))))
+END"""
+
+CALENDAR_SQL = """CAST(day(pickup_datetime) AS INTEGER) AS day,
+    CAST(month(pickup_datetime) AS INTEGER) AS month,
+    CAST(hour(pickup_datetime) AS INTEGER) AS hour,
+    CAST(dayofyear(pickup_datetime) AS INTEGER) AS day_of_year,
+    CAST(dayofweek(pickup_datetime) + 1 AS INTEGER) AS day_of_week"""
+
+FENCE_SQL = """pickup_latitude BETWEEN 40.542743::DOUBLE AND 40.915263::DOUBLE
+  AND dropoff_latitude BETWEEN 40.542743::DOUBLE AND 40.915263::DOUBLE
+  AND pickup_longitude BETWEEN -74.255536::DOUBLE AND -73.701435::DOUBLE
+  AND dropoff_longitude BETWEEN -74.255536::DOUBLE AND -73.701435::DOUBLE
+  AND NOT (isnan(pickup_latitude) OR isnan(pickup_longitude) OR isnan(dropoff_latitude) OR isnan(dropoff_longitude))"""
+
+TRIP_COLUMNS_SQL = ", ".join(TRIP_COLUMNS)
+
+# Geofenced trips, unchanged.
+GEOFENCE_SQL = f"SELECT {TRIP_COLUMNS_SQL} FROM taxi_trips WHERE {FENCE_SQL}"
+
+# Fenced trips with districts, rounded distance and calendar parts (zero distances kept).
+FENCED_FEATURES_SQL = f"""SELECT {TRIP_COLUMNS_SQL},
+    {_district_sql('pickup_longitude', 'pickup_latitude')} AS district_start,
+    {_district_sql('dropoff_longitude', 'dropoff_latitude')} AS district_end,
+    round_even({RAW_KM_SQL}, 3) AS distance_km,
+    {CALENDAR_SQL}
+FROM taxi_trips
+WHERE {FENCE_SQL}"""
+
+# The clean trips.
+CLEAN_TRIPS_SQL = f"SELECT * FROM ({FENCED_FEATURES_SQL}) WHERE distance_km > 0"
+
+DISTRICT_TAGS_SQL = f"SELECT id, district_start, district_end FROM ({FENCED_FEATURES_SQL})"
+
+TRIP_DISTANCE_SQL = f"SELECT id, distance_km FROM ({FENCED_FEATURES_SQL})"
+
+CALENDAR_FEATURES_SQL = f"SELECT id, {CALENDAR_SQL} FROM taxi_trips"
+
+# Rows per cleaning outcome, all four outcomes present.
+CLEANING_AUDIT_SQL = f"""WITH judged AS (
+    SELECT CASE
+        WHEN pickup_latitude IS NULL OR pickup_longitude IS NULL OR dropoff_latitude IS NULL OR dropoff_longitude IS NULL
+          OR isnan(pickup_latitude) OR isnan(pickup_longitude) OR isnan(dropoff_latitude) OR isnan(dropoff_longitude)
+          THEN 'null_coordinate'
+        WHEN NOT ({FENCE_SQL}) THEN 'outside_fence'
+        WHEN round_even({RAW_KM_SQL}, 3) = 0 THEN 'zero_distance'
+        ELSE 'kept' END AS outcome
+    FROM taxi_trips
+)
+SELECT o.outcome, count(j.outcome) AS rows
+FROM (VALUES ('null_coordinate'), ('outside_fence'), ('zero_distance'), ('kept')) o(outcome)
+LEFT JOIN judged j ON j.outcome = o.outcome
+GROUP BY o.outcome"""
+
+
+def with_clean_sql(body: str) -> str:
+    """DuckDB SQL ``body`` over a ``clean`` relation of clean trips."""
+    return f"WITH clean AS ({CLEAN_TRIPS_SQL}) {body}"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.schema import TRIP_COLUMNS
+from taxilens.streaming.decode import DECODED_FEED_SQL, ENRICHED_FEED_SQL
 
 
 def duplicate_trip_report(trips: DataFrame) -> DataFrame:
@@ -47,3 +48,22 @@ def hourly_reconcile(trips: DataFrame, enriched_feed: DataFrame) -> DataFrame:
         F.sum("_b").cast("long").alias("batch_trips"), F.sum("_f").cast("long").alias("feed_lines")
     )
     return counts.withColumn("gap", F.col("batch_trips") - F.col("feed_lines"))
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+
+DUPLICATE_TRIP_REPORT_SQL = f"""SELECT id, sum(n) AS copies, count(*) AS versions
+FROM (SELECT {", ".join(TRIP_COLUMNS)}, count(*) AS n FROM taxi_trips GROUP BY ALL)
+GROUP BY id HAVING sum(n) > 1"""
+
+FEED_MISSING_TRIPS_SQL = f"""SELECT DISTINCT id FROM taxi_trips
+WHERE id NOT IN (SELECT id FROM ({DECODED_FEED_SQL}) WHERE id IS NOT NULL)"""
+
+STREAM_BATCH_HOURLY_RECONCILE_SQL = f"""WITH b AS (
+    SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS n FROM taxi_trips GROUP BY ALL
+), f AS (
+    SELECT hour, count(*) AS n FROM ({ENRICHED_FEED_SQL}) GROUP BY ALL
+)
+SELECT coalesce(b.hour, f.hour) AS hour, coalesce(b.n, 0) AS batch_trips, coalesce(f.n, 0) AS feed_lines,
+       coalesce(b.n, 0) - coalesce(f.n, 0) AS gap
+FROM b FULL OUTER JOIN f ON b.hour IS NOT DISTINCT FROM f.hour"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from taxilens.functions.calendar import pickup_date, second_of_day
 from taxilens.functions.geo import quadrant
+from taxilens.operators.cleaning import with_clean_sql
 from taxilens.schema import NYC, BoundingBox
 
 
@@ -213,3 +214,78 @@ def top_pickup_points(clean: DataFrame, k: int = 10) -> DataFrame:
     return top.select(
         F.row_number().over(w).alias("rank"), "pickup_longitude", "pickup_latitude", "trips"
     )
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+
+DAILY_DISTRICT_COUNTS_SQL = with_clean_sql(
+    "SELECT day, district_start, count(*) AS trips FROM clean GROUP BY ALL "
+    "ORDER BY day NULLS FIRST, district_start NULLS FIRST"
+)
+DISTRICT_AVG_DURATION_SQL = with_clean_sql(
+    "SELECT district_start, avg(trip_duration) AS avg_duration_s FROM clean GROUP BY ALL"
+)
+TOP_DISTRICT_BY_DURATION_SQL = with_clean_sql(
+    "SELECT district_start FROM clean GROUP BY district_start "
+    "ORDER BY avg(trip_duration) DESC NULLS LAST, district_start LIMIT 1"
+)
+DISTRICT_AVG_DISTANCE_SQL = with_clean_sql(
+    "SELECT district_start, avg(trunc(distance_km)) AS avg_whole_km, avg(distance_km) AS avg_km "
+    "FROM clean GROUP BY ALL"
+)
+TOP_DISTRICT_BY_DISTANCE_SQL = with_clean_sql(
+    "SELECT district_start FROM clean GROUP BY district_start "
+    "ORDER BY avg(trunc(distance_km)) DESC NULLS LAST, district_start LIMIT 1"
+)
+LONG_GROUP_TRIPS_SQL = with_clean_sql(
+    "SELECT distance_km, trip_duration, passenger_count FROM clean "
+    "WHERE distance_km >= 1 AND trip_duration >= 600 AND passenger_count > 2"
+)
+HOURLY_COUNTS_SQL = with_clean_sql("SELECT hour, count(*) AS trips FROM clean GROUP BY ALL")
+POINT_HOUR_TRIPS_SQL = with_clean_sql("SELECT * FROM clean WHERE district_start = 2 AND hour = 18")
+POINT_HOUR_COUNT_SQL = with_clean_sql(
+    "SELECT count(*) AS trips FROM clean WHERE district_start = 2 AND hour = 18"
+)
+VENDOR_DAY_HOUR_COUNTS_SQL = with_clean_sql(
+    "SELECT day_of_year, vendor_id, hour, count(*) AS trips FROM clean GROUP BY ALL"
+)
+VENDOR_HOUR_COUNTS_SQL = with_clean_sql(
+    "SELECT hour, vendor_id, count(*) AS trips FROM clean GROUP BY ALL"
+)
+WEEKEND_HOURLY_COUNTS_SQL = with_clean_sql(
+    "SELECT day_of_week, hour, count(*) AS trips FROM clean WHERE day_of_week IN (1, 7) "
+    "GROUP BY ALL ORDER BY day_of_week, hour NULLS FIRST"
+)
+_PEAKS_SQL = (
+    "SELECT vendor_id, day_of_year, hour, count(*) AS trips FROM clean "
+    "WHERE vendor_id IS NOT NULL AND day_of_year IS NOT NULL AND hour IS NOT NULL {range} "
+    "GROUP BY vendor_id, day_of_year, hour QUALIFY row_number() OVER (PARTITION BY vendor_id, day_of_year "
+    "ORDER BY count(*) DESC, hour) = 1"
+)
+VENDOR_PEAK_HOURS_SQL = with_clean_sql(_PEAKS_SQL.format(range="AND day_of_year BETWEEN 1 AND 7"))
+VENDOR_DAILY_PEAKS_SQL = with_clean_sql(_PEAKS_SQL.format(range=""))
+DAILY_WINDOW_COUNTS_SQL = with_clean_sql(
+    "SELECT date_trunc('day', pickup_datetime) AS window_start, "
+    "date_trunc('day', pickup_datetime) + INTERVAL 1 DAY AS window_end, count(*) AS trips "
+    "FROM clean WHERE pickup_datetime IS NOT NULL GROUP BY ALL"
+)
+TIME_OF_DAY_COUNTS_SQL = with_clean_sql(
+    "SELECT hour * 3600 AS start_second, (hour + 1) * 3600 AS end_second, count(*) AS trips "
+    "FROM clean WHERE pickup_datetime IS NOT NULL GROUP BY ALL"
+)
+DISTRICT_HOUR_COUNTS_SQL = with_clean_sql(
+    "SELECT district_start, hour, count(*) AS trips FROM clean GROUP BY ALL"
+)
+ORIGIN_DESTINATION_COUNTS_SQL = with_clean_sql(
+    "SELECT district_start, district_end, count(*) AS trips FROM clean GROUP BY ALL"
+)
+DATE_DISTRICT_COUNTS_SQL = with_clean_sql(
+    "SELECT CAST(pickup_datetime AS DATE) AS pickup_date, district_start, count(*) AS trips "
+    "FROM clean GROUP BY ALL"
+)
+TOP_PICKUP_POINTS_SQL = with_clean_sql(
+    "SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, pickup_longitude, pickup_latitude) AS INTEGER) AS rank, "
+    "pickup_longitude, pickup_latitude, count(*) AS trips FROM clean "
+    "GROUP BY pickup_longitude, pickup_latitude "
+    "ORDER BY trips DESC, pickup_longitude, pickup_latitude LIMIT 10"
+)

@@ -20,3 +20,10 @@ def word_count(docs: DataFrame, column: str = "text") -> DataFrame:
     return words.where(F.col("word") != "").groupBy("word").agg(
         F.count(F.lit(1)).alias("occurrences")
     )
+
+
+# DuckDB reference SQL: occurrences of each white-space separated word of ``documents``.
+WORD_COUNT_SQL = r"""SELECT word, count(*) AS occurrences
+FROM (SELECT unnest(regexp_split_to_array(text, '[ \t\n\x0B\f\r]+')) AS word FROM documents)
+WHERE word <> ''
+GROUP BY word"""

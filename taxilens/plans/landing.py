@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxilens.operators.cleaning import clean_trips
+from taxilens.operators.cleaning import CLEAN_TRIPS_SQL, clean_trips, with_clean_sql
 from taxilens.operators.reports import hourly_counts
 from taxilens.schema import CLEAN_COLUMNS, TRIP_SCHEMA
 
@@ -41,3 +41,11 @@ def read_landed(spark: SparkSession, uri: str) -> DataFrame:
 def month_hourly_counts(spark: SparkSession, uri: str, month: int = 3) -> DataFrame:
     """Trips per hour of day in one pickup month, reading only that month's partition."""
     return hourly_counts(read_landed(spark, uri).where(F.col("month") == F.lit(month)))
+
+
+# DuckDB reference SQL over a view ``taxi_trips``: the landed table holds the clean trips,
+# and the March report counts them per hour.
+TRIP_LANDING_SQL = CLEAN_TRIPS_SQL
+MONTH_HOURLY_COUNTS_SQL = with_clean_sql(
+    "SELECT hour, count(*) AS trips FROM clean WHERE month = 3 GROUP BY ALL"
+)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taxilens.operators.cleaning import with_clean_sql
 from taxilens.schema import KM_PER_DEGREE, NYC, BoundingBox
 
 
@@ -69,3 +70,8 @@ def district_whole_km(spark: SparkSession, clean: DataFrame, view: str = "clean_
     """Register the SQL surface and answer the mean whole-km distance per start district in SQL."""
     register_trip_sql(spark, clean, view)
     return spark.sql(DISTRICT_WHOLE_KM_SQL.format(view=view))
+
+# DuckDB reference SQL for the same answer, over a view ``taxi_trips``.
+DISTRICT_WHOLE_KM_DUCKDB_SQL = with_clean_sql(
+    "SELECT district_start, avg(trunc(distance_km)) AS avg_whole_km FROM clean GROUP BY ALL"
+)

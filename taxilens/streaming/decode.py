@@ -98,3 +98,63 @@ def enrich(trips: DataFrame) -> DataFrame:
 def pickup_is_known() -> Column:
     """Pickup longitude and latitude are both present and not NaN."""
     return ~(is_missing("pickup_longitude") | is_missing("pickup_latitude"))
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+# Decoded feed lines in DuckDB's dialect over a view ``trip_feed``.
+
+_STRIP = r"regexp_replace({f}, '^[\x00-\x20\x7f-\x{{9f}}]+|[\x00-\x20\x7f-\x{{9f}}]+$', '', 'g')"
+_DUCK_PARSERS = {
+    "int": "CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END",
+    "double": "CASE WHEN regexp_full_match({t}, '[+-]?(([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|infinity))') "
+    "THEN TRY_CAST({t} AS DOUBLE) END",
+    "timestamp_ntz": "CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?') "
+    "THEN TRY_CAST({t} AS TIMESTAMP) END",
+}
+
+
+def _duck_field(i: int, type_name: str) -> str:
+    raw = f"parts[{i + 1}]"
+    if type_name == "string":
+        return f"nullif({raw}, '')"
+    t = _STRIP.format(f=raw)
+    return _DUCK_PARSERS[type_name].format(t=t)
+
+
+DECODED_FEED_SQL = (
+    "SELECT seq, "
+    + ", ".join(
+        f"{_duck_field(i, f.dataType.simpleString())} AS {f.name}" for i, f in enumerate(TRIP_SCHEMA.fields)
+    )
+    + " FROM (SELECT seq, value, string_split(value, ',') AS parts FROM trip_feed)"
+)
+
+# Decoded lines with unrounded distance, hour and day of year.
+ENRICHED_FEED_SQL = (
+    "SELECT *, "
+    + "CASE WHEN pickup_latitude IS NULL OR pickup_longitude IS NULL OR dropoff_latitude IS NULL OR dropoff_longitude IS NULL "
+    "OR isnan(pickup_latitude) OR isnan(pickup_longitude) OR isnan(dropoff_latitude) OR isnan(dropoff_longitude) THEN NULL "
+    "WHEN pickup_latitude = dropoff_latitude AND pickup_longitude = dropoff_longitude THEN 0.0::DOUBLE "
+    "ELSE 111.18957696::DOUBLE * degrees(acos(least(1.0::DOUBLE, greatest(-1.0::DOUBLE, "
+    "sin(radians(pickup_latitude)) * sin(radians(dropoff_latitude)) + cos(radians(pickup_latitude)) * "
+    "cos(radians(dropoff_latitude)) * cos(radians(pickup_longitude - dropoff_longitude)))))) END AS distance_km, "
+    "CAST(hour(pickup_datetime) AS INTEGER) AS hour, CAST(dayofyear(pickup_datetime) AS INTEGER) AS day_of_year "
+    f"FROM ({DECODED_FEED_SQL})"
+)
+
+# Bad lines with the first reason that applies.
+QUARANTINE_SQL = (
+    "SELECT seq, value, reason FROM (SELECT seq, value, CASE "
+    f"WHEN value IS NULL OR {_STRIP.format(f='value')} = '' THEN 'blank' "
+    f"WHEN {_STRIP.format(f='value')} = '{HEADER_LINE}' THEN 'header' "
+    f"WHEN len(string_split(value, ',')) <> {len(TRIP_COLUMNS)} THEN 'field_count' "
+    "WHEN "
+    + " OR ".join(
+        f"(parts[{i + 1}] <> '' AND ({_duck_field(i, f.dataType.simpleString())}) IS NULL)"
+        for i, f in enumerate(TRIP_SCHEMA.fields)
+        if f.dataType.simpleString() != "string"
+    )
+    + " THEN 'bad_value' "
+    "WHEN parts[1] = '' THEN 'missing_id' END AS reason "
+    "FROM (SELECT seq, value, string_split(value, ',') AS parts FROM trip_feed)) WHERE reason IS NOT NULL"
+)

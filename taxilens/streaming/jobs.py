@@ -38,7 +38,16 @@ from taxilens.schema import TRIP_COLUMNS
 from taxilens.session import list_children, run_folder
 from taxilens.sources.feed import read_feed_stream
 from taxilens.sources.tables import read_requests, table_path
-from taxilens.streaming.decode import decode_trips, enrich, pickup_is_known, quarantine_reason
+from taxilens.operators.cleaning import FENCE_SQL
+from taxilens.streaming.decode import (
+    DECODED_FEED_SQL,
+    ENRICHED_FEED_SQL,
+    QUARANTINE_SQL,
+    decode_trips,
+    enrich,
+    pickup_is_known,
+    quarantine_reason,
+)
 
 # Counters kept by the live top-points summary: estimates are low by at most N / 2001.
 TOP_POINTS_CAPACITY = 2000
@@ -498,3 +507,68 @@ def run_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed_feed(spark, _run(spark, data_dir, "feed_landing", start_feed_landing))
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+# Final results of the streaming jobs once the whole feed has been read,
+# in DuckDB's dialect over views ``trip_feed`` and ``lookup_requests``.
+
+
+def _over_enriched(body: str) -> str:
+    return f"WITH enriched AS ({ENRICHED_FEED_SQL}) {body}"
+
+
+STREAM_DECODE_SQL = DECODED_FEED_SQL
+STREAM_ENRICH_SQL = _over_enriched("SELECT seq, id, distance_km, hour, day_of_year FROM enriched")
+STREAM_LONG_GROUP_TRIPS_SQL = _over_enriched(
+    "SELECT seq, id, distance_km, trip_duration, passenger_count FROM enriched "
+    "WHERE distance_km >= 1 AND trip_duration >= 600 AND passenger_count > 2"
+)
+LIVE_HOURLY_COUNTS_SQL = _over_enriched("SELECT hour, count(*) AS trips FROM enriched GROUP BY ALL")
+STREAM_VENDOR_DAY_HOUR_COUNTS_SQL = _over_enriched(
+    "SELECT day_of_year, vendor_id, hour, count(*) AS trips FROM enriched GROUP BY ALL"
+)
+STREAM_VENDOR_HOUR_COUNTS_SQL = _over_enriched(
+    "SELECT hour, vendor_id, count(*) AS trips FROM enriched GROUP BY ALL"
+)
+STREAM_PEAK_COUNT_SQL = _over_enriched(
+    "SELECT max(n) AS peak_trips FROM (SELECT count(*) AS n FROM enriched GROUP BY day_of_year, vendor_id, hour)"
+)
+STREAM_VENDOR_PEAK_HOURS_SQL = _over_enriched(
+    "SELECT vendor_id, day_of_year, hour, count(*) AS trips FROM enriched "
+    "WHERE vendor_id IS NOT NULL AND day_of_year IS NOT NULL AND hour IS NOT NULL GROUP BY vendor_id, day_of_year, hour "
+    "QUALIFY row_number() OVER (PARTITION BY vendor_id, day_of_year ORDER BY count(*) DESC, hour) = 1"
+)
+STREAM_DAILY_WINDOW_COUNTS_SQL = _over_enriched(
+    "SELECT date_trunc('day', pickup_datetime) AS window_start, "
+    "date_trunc('day', pickup_datetime) + INTERVAL 1 DAY AS window_end, count(*) AS trips "
+    "FROM enriched WHERE pickup_datetime IS NOT NULL GROUP BY ALL"
+)
+STREAM_CLEAN_HOURLY_COUNTS_SQL = _over_enriched(
+    f"SELECT hour, count(*) AS trips FROM enriched WHERE {FENCE_SQL} AND round_even(distance_km, 3) > 0 GROUP BY ALL"
+)
+STREAM_LOOKUP_REQUEST_COUNTS_SQL = _over_enriched(
+    """, counts AS (
+    SELECT CASE WHEN pickup_longitude IS NULL OR pickup_latitude IS NULL OR isnan(pickup_longitude) OR isnan(pickup_latitude) THEN NULL
+                WHEN pickup_longitude > -73.9784855::DOUBLE AND pickup_latitude > 40.729003::DOUBLE THEN 1
+                WHEN pickup_latitude > 40.729003::DOUBLE THEN 2
+                WHEN pickup_longitude > -73.9784855::DOUBLE THEN 3 ELSE 4 END AS district,
+           hour, count(*) AS n
+    FROM enriched GROUP BY ALL
+), requests AS (
+    SELECT request_id,
+           CASE WHEN longitude IS NULL OR latitude IS NULL OR isnan(longitude) OR isnan(latitude) THEN NULL
+                WHEN longitude > -73.9784855::DOUBLE AND latitude > 40.729003::DOUBLE THEN 1
+                WHEN latitude > 40.729003::DOUBLE THEN 2
+                WHEN longitude > -73.9784855::DOUBLE THEN 3 ELSE 4 END AS district,
+           hour
+    FROM (SELECT DISTINCT ON (request_id) * FROM lookup_requests)
+)
+SELECT r.request_id, r.district,
+       CASE WHEN r.district IS NULL OR r.hour IS NULL THEN NULL ELSE coalesce(c.n, 0) END AS trips
+FROM requests r LEFT JOIN counts c ON c.district = r.district AND c.hour = r.hour"""
+)
+FEED_QUARANTINE_SQL = QUARANTINE_SQL
+FEED_LANDING_SQL = (
+    f"SELECT * FROM ({DECODED_FEED_SQL}) WHERE seq NOT IN (SELECT seq FROM ({QUARANTINE_SQL}))"
+)

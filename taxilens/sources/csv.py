@@ -1,6 +1,6 @@
 """The trip export as header CSV.
 
-Writing quotes every value, so strings keep surrounding spaces, carriage
+Writing quotes values holding separators, quotes or line breaks; strings keep surrounding spaces, carriage
 returns and line breaks, and an empty string stays distinct from null.
 Reading uses the declared schema (no inference pass) unless asked to infer
 the types from the data as the original batch job did.
@@ -9,27 +9,33 @@ the types from the data as the original batch job did.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxilens.schema import TRIP_SCHEMA
 
+# Quoted empty fields are read as this marker, then turned back into empty strings;
+# an unquoted empty field is null.
+_EMPTY_MARK = "\u0000"
+
 # Microsecond layout for timestamps without time zone.
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# A null is written as an unquoted empty field and an empty string as a quoted one,
+# so the two stay apart when read back.
 _CSV_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "escape": '"',
     "lineSep": "\n",
 }
 
 
 def write_trips_csv(trips: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
-    """Write trips as header CSV, every value quoted, replacing ``path``.
+    """Write trips as header CSV, quoting values that need it, replacing ``path``.
 
     Files are capped at ``max_records_per_file`` rows so that a reader, which
     must parse each file whole because quoted values may hold line breaks,
@@ -38,19 +44,34 @@ def write_trips_csv(trips: DataFrame, path: str, max_records_per_file: int = 5_0
     (
         trips.write.mode("overwrite")
         .options(**_CSV_OPTIONS)
-        .option("quoteAll", "true")
+        .option("emptyValue", '""')
         .option("maxRecordsPerFile", max_records_per_file)
         .csv(path)
     )
 
 
 def _reader(spark: SparkSession):
-    return spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option("mode", "PERMISSIVE")
+    return (
+        spark.read.options(**_CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARK)
+        .option("multiLine", "true")
+        .option("mode", "PERMISSIVE")
+    )
+
+
+def _restore_empty_strings(df: DataFrame) -> DataFrame:
+    return df.withColumns(
+        {
+            f.name: F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name))
+            for f in df.schema.fields
+            if isinstance(f.dataType, T.StringType)
+        }
+    )
 
 
 def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read header CSV trips with the declared trip schema; never infers types."""
-    return _reader(spark).schema(TRIP_SCHEMA).csv(path)
+    return _restore_empty_strings(_reader(spark).schema(TRIP_SCHEMA).csv(path))
 
 
 def read_trips_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
@@ -73,4 +94,4 @@ def read_trips_csv_inferred(spark: SparkSession, path: str, sampling_ratio: floa
         else f
         for f in inferred.fields
     ]
-    return _reader(spark).schema(T.StructType(fields)).csv(path)
+    return _restore_empty_strings(_reader(spark).schema(T.StructType(fields)).csv(path))

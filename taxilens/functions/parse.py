@@ -1,10 +1,11 @@
 """Strict, never-failing parsers for text fields of a trip feed line.
 
-Each parser first drops surrounding white space and control characters,
-then accepts only one textual form and returns null for anything else.
-A regular-expression guard decides what is accepted; ``try_cast`` then
-converts, turning out-of-range values into null as well. Results do not
-depend on the session's ANSI setting.
+Each parser first drops surrounding white space and control characters
+(a character-set trim, not a regular expression), then accepts only one
+textual form and returns null for anything else. A regular-expression guard
+decides what is accepted where ``try_cast`` alone would accept more; the
+cast then converts, turning out-of-range values into null as well. Results
+do not depend on the session's ANSI setting.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing space, ASCII control characters and C1 control characters.
-_EDGE = r"^[\x00-\x20\x7F-\x9F]+|[\x00-\x20\x7F-\x9F]+$"
+# Characters dropped from both ends of a field: ASCII control characters and
+# space (U+0000 to U+0020), DEL and the C1 control characters (U+007F to U+009F).
+EDGE_CHARACTERS = "".join(chr(c) for c in range(0x00, 0x21)) + "".join(chr(c) for c in range(0x7F, 0xA0))
 
 # An optional sign and ASCII digits.
 INT_PATTERN = r"^[+-]?[0-9]+$"
@@ -25,7 +27,7 @@ TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(
 
 def strip_edges(c: Column) -> Column:
     """Drop surrounding spaces, tabs, carriage returns and other control characters."""
-    return F.regexp_replace(c, _EDGE, "")
+    return F.trim(c, F.lit(EDGE_CHARACTERS))
 
 
 def _guarded(c: Column, pattern: str, type_name: str) -> Column:

@@ -46,9 +46,23 @@ def decoded_fields(value: str | Column = "value") -> dict[str, Column]:
     }
 
 
-def decode_trips(lines: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
-    """One row per line with the ``keep`` columns and the 11 decoded trip fields."""
-    return lines.select(*keep, *decoded_fields("value").values())
+def decode_trips(lines: DataFrame, keep: tuple[str, ...] = ("seq",), reason: bool = False) -> DataFrame:
+    """One row per line with the ``keep`` columns and the 11 decoded trip fields.
+
+    With ``reason`` a ``reason`` column tells why a line is bad (null when
+    good); it shares the parsing work of the fields in the same projection.
+
+    Fields are parsed in one projection, where generated code computes each
+    shared sub-expression once, and then passed through a one-row ``inline``
+    generator. Filters on decoded fields cannot be pushed below a generator,
+    so a later fence or threshold reads the parsed values instead of
+    re-parsing the line once per reference (a fivefold cost otherwise).
+    """
+    columns = [F.col(k) for k in keep] + list(decoded_fields("value").values())
+    if reason:
+        columns.append(quarantine_reason("value").alias("reason"))
+    parsed = lines.select(*columns)
+    return parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
 
 
 def quarantine_reason(value: str | Column = "value") -> Column:

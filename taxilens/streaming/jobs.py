@@ -46,7 +46,6 @@ from taxilens.streaming.decode import (
     decode_trips,
     enrich,
     pickup_is_known,
-    quarantine_reason,
 )
 
 # Counters kept by the live top-points summary: estimates are low by at most N / 2001.
@@ -378,12 +377,12 @@ def start_quarantine(lines: DataFrame, output: str, checkpoint: str, trigger: st
     Good lines go to ``output/trips``, bad ones to ``output/quarantine``,
     each micro-batch to its own folder: every line lands in exactly one.
     """
-    judged = lines.withColumn("reason", quarantine_reason("value"))
+    judged = decode_trips(lines, keep=("seq", "value"), reason=True)
 
     def split(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            decode_trips(batch.where(F.col("reason").isNull())).write.mode("overwrite").parquet(
+            batch.where(F.col("reason").isNull()).drop("value", "reason").write.mode("overwrite").parquet(
                 _batch_folder(f"{output}/trips", batch_id)
             )
             batch.where(F.col("reason").isNotNull()).select("seq", "value", "reason").write.mode(
@@ -403,7 +402,7 @@ def read_quarantine(spark: SparkSession, output: str, part: str = "quarantine")
 
 def start_feed_landing(lines: DataFrame, output: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Land good lines, decoded, as Parquet partitioned by pickup month, exactly once."""
-    good = decode_trips(lines.where(quarantine_reason("value").isNull()))
+    good = decode_trips(lines, reason=True).where(F.col("reason").isNull()).drop("reason")
     rows = good.withColumn("pickup_month", F.month("pickup_datetime"))
     return start_append(rows, output, checkpoint, partition_by=("pickup_month",), trigger=trigger)
 

@@ -216,6 +216,53 @@ def top_pickup_points(clean: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+
+def district_summary(clean: DataFrame) -> DataFrame:
+    """Menu report 2 in one aggregate pass: per start district the mean duration, the
+    whole-km and exact mean distance, and flags for the leading districts.
+
+    Ties go to the lowest district number and a null mean ranks last, as in the
+    single-measure leaders; the flag windows see at most one row per district.
+    """
+    means = clean.groupBy("district_start").agg(
+        F.avg("trip_duration").alias("avg_duration_s"),
+        F.avg(F.col("distance_km").cast("long")).alias("avg_whole_km"),
+        F.avg("distance_km").alias("avg_km"),
+        F.count(F.lit(1)).alias("trips"),
+    )
+    by_duration = Window.orderBy(F.desc_nulls_last("avg_duration_s"), "district_start")
+    by_distance = Window.orderBy(F.desc_nulls_last("avg_whole_km"), "district_start")
+    return means.withColumns(
+        {
+            "top_by_duration": F.row_number().over(by_duration) == 1,
+            "top_by_distance": F.row_number().over(by_distance) == 1,
+        }
+    )
+
+
+# Speed above which a clean trip is implausible for a city taxi, in km/h.
+MAX_PLAUSIBLE_KMH = 100.0
+
+
+def implausible_speed_trips(clean: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH) -> DataFrame:
+    """Clean trips whose meter duration cannot match their distance.
+
+    A trip is flagged when its duration is missing, zero or negative
+    ('no_duration'), or when distance over duration implies a mean speed
+    above ``max_kmh`` ('too_fast'). Returns the trip id, distance, duration,
+    implied speed (null without a positive duration) and the reason.
+    """
+    kmh = F.when(F.col("trip_duration") > 0, F.col("distance_km") * 3600.0 / F.col("trip_duration"))
+    reason = (
+        F.when(F.col("trip_duration").isNull() | (F.col("trip_duration") <= 0), F.lit("no_duration"))
+        .when(kmh > max_kmh, F.lit("too_fast"))
+    )
+    return (
+        clean.select("id", "pickup_datetime", "distance_km", "trip_duration", kmh.alias("speed_kmh"), reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
+
+
 # ---------------------------------------------------------------- DuckDB reference SQL
 
 DAILY_DISTRICT_COUNTS_SQL = with_clean_sql(
@@ -289,3 +336,17 @@ TOP_PICKUP_POINTS_SQL = with_clean_sql(
     "GROUP BY pickup_longitude, pickup_latitude "
     "ORDER BY trips DESC, pickup_longitude, pickup_latitude LIMIT 10"
 )
+IMPLAUSIBLE_SPEED_TRIPS_SQL = with_clean_sql(
+    "SELECT id, pickup_datetime, distance_km, trip_duration, "
+    "CASE WHEN trip_duration > 0 THEN distance_km * 3600.0 / trip_duration END AS speed_kmh, "
+    "CASE WHEN trip_duration IS NULL OR trip_duration <= 0 THEN 'no_duration' "
+    "WHEN distance_km * 3600.0 / trip_duration > 100.0 THEN 'too_fast' END AS reason "
+    "FROM clean WHERE trip_duration IS NULL OR trip_duration <= 0 OR distance_km * 3600.0 / trip_duration > 100.0"
+)
+DISTRICT_TRIP_SUMMARY_SQL = with_clean_sql(
+    "SELECT district_start, avg_duration_s, avg_whole_km, avg_km, trips, "
+    "row_number() OVER (ORDER BY avg_duration_s DESC NULLS LAST, district_start) = 1 AS top_by_duration, "
+    "row_number() OVER (ORDER BY avg_whole_km DESC NULLS LAST, district_start) = 1 AS top_by_distance "
+    "FROM (SELECT district_start, avg(trip_duration) AS avg_duration_s, avg(trunc(distance_km)) AS avg_whole_km, "
+    "avg(distance_km) AS avg_km, count(*) AS trips FROM clean GROUP BY district_start)"
+)

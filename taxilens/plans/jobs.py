@@ -113,6 +113,14 @@ def run_point_hour_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.count_at(clean(spark, data_dir), POINT_LONGITUDE, POINT_LATITUDE, POINT_HOUR)
 
 
+def run_district_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.district_summary(clean(spark, data_dir))
+
+
+def run_implausible_speed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.implausible_speed_trips(clean(spark, data_dir))
+
+
 def run_vendor_day_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.vendor_day_hour_counts(clean(spark, data_dir))
 

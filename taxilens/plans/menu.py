@@ -22,8 +22,7 @@ from __future__ import annotations
 import argparse
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from taxilens.operators import reports
 from taxilens.operators.cleaning import clean_trips
@@ -42,24 +41,6 @@ REPORTS = {
 }
 
 
-def district_summary(clean: DataFrame) -> DataFrame:
-    """Report 2 in one aggregate pass: mean duration and distances per district, and the leaders."""
-    means = clean.groupBy("district_start").agg(
-        F.avg("trip_duration").alias("avg_duration_s"),
-        F.avg(F.col("distance_km").cast("long")).alias("avg_whole_km"),
-        F.avg("distance_km").alias("avg_km"),
-    )
-    # Four rows at most reach these windows.
-    by_duration = Window.orderBy(F.desc_nulls_last("avg_duration_s"), "district_start")
-    by_distance = Window.orderBy(F.desc_nulls_last("avg_whole_km"), "district_start")
-    return means.withColumns(
-        {
-            "top_by_duration": F.row_number().over(by_duration) == 1,
-            "top_by_distance": F.row_number().over(by_distance) == 1,
-        }
-    )
-
-
 def run_menu_report(
     clean: DataFrame,
     report: int,
@@ -76,7 +57,7 @@ def run_menu_report(
     if report == 1:
         return reports.daily_district_counts(clean)
     if report == 2:
-        return district_summary(clean)
+        return reports.district_summary(clean)
     if report == 3:
         return reports.long_group_trips(clean, min_km, min_seconds, min_passengers).select(
             "distance_km", "trip_duration", "passenger_count"

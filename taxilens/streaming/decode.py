@@ -49,7 +49,8 @@ def decoded_fields(value: str | Column = "value") -> dict[str, Column]:
 def decode_trips(lines: DataFrame, keep: tuple[str, ...] = ("seq",), reason: bool = False) -> DataFrame:
     """One row per line with the ``keep`` columns and the 11 decoded trip fields.
 
-    With ``reason`` a ``reason`` column tells why a line is bad (null when
+    ``keep`` names columns of ``lines`` to carry along (those absent are
+    skipped, so a plain text stream with only ``value`` decodes too). With ``reason`` a ``reason`` column tells why a line is bad (null when
     good); it shares the parsing work of the fields in the same projection.
 
     Fields are parsed in one projection, where generated code computes each
@@ -58,7 +59,7 @@ def decode_trips(lines: DataFrame, keep: tuple[str, ...] = ("seq",), reason: boo
     so a later fence or threshold reads the parsed values instead of
     re-parsing the line once per reference (a fivefold cost otherwise).
     """
-    columns = [F.col(k) for k in keep] + list(decoded_fields("value").values())
+    columns = [F.col(k) for k in keep if k in lines.columns] + list(decoded_fields("value").values())
     if reason:
         columns.append(quarantine_reason("value").alias("reason"))
     parsed = lines.select(*columns)

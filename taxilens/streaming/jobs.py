@@ -88,6 +88,24 @@ def start_append(
     return _with_trigger(writer, trigger).start()
 
 
+def start_sink(
+    df: DataFrame,
+    mode: str,
+    sink: str,
+    checkpoint: str,
+    path: str | None = None,
+    trigger: str | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Start any built-in sink (``console``, ``parquet``, ``memory``, ...) in output ``mode``."""
+    writer = df.writeStream.outputMode(mode).format(sink).option("checkpointLocation", checkpoint)
+    if path:
+        writer = writer.option("path", path)
+    if name:
+        writer = writer.queryName(name)
+    return _with_trigger(writer, trigger).start()
+
+
 def start_each_batch(
     df: DataFrame,
     handle: Callable[[DataFrame, int], None],

@@ -151,3 +151,16 @@ def test_watermark_drops_lines_far_behind(spark, scratch):
     sj.await_completion(sj.start_watermarked_hourly_counts(read_feed_stream(spark, feed, 1), out, ck, delay="2 hours"))
     got = {r["window_start"].hour: r["trips"] for r in sj.read_latest(spark, out).collect()}
     assert got == {10: 1, 19: 1, 20: 1, 21: 1}
+
+
+def test_plain_text_stream_decodes(spark, scratch):
+    folder = f"{scratch}/text"
+    os.makedirs(folder)
+    with open(f"{folder}/lines.txt", "w") as fh:
+        fh.write("\n".join(v for _, v in LINES[1:3]) + "\n")
+    from taxilens.sources.feed import read_text_stream
+
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    sj.await_completion(sj.start_decode(read_text_stream(spark, folder), out, ck))
+    got = sorted(r["id"] for r in spark.read.parquet(out).collect())
+    assert got == ["id1", "id2"]

@@ -61,3 +61,10 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete folder ``path``; callers pass only folders they wrote in the same run."""
+    p, fs = _hadoop_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

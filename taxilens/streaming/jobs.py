@@ -35,7 +35,7 @@ from taxilens.operators.cleaning import clean_trips
 from taxilens.operators.lookups import answer_requests, distinct_requests
 from taxilens.operators.sketches import approx_distinct, merge_heavy_hitters
 from taxilens.schema import TRIP_COLUMNS
-from taxilens.session import list_children, run_folder
+from taxilens.session import list_children, remove_folder, run_folder
 from taxilens.sources.feed import read_feed_stream
 from taxilens.sources.tables import read_requests, table_path
 from taxilens.operators.cleaning import FENCE_SQL
@@ -156,6 +156,22 @@ def _latest_batch(spark: SparkSession, root: str, before: int | None = None) ->
     return _batch_folder(root, max(ids)) if ids else None
 
 
+class _Versions:
+    """Batch folders written by one run, pruned to the newest ``keep``.
+
+    Only folders this run wrote are removed, and the newest two always stay,
+    so a replayed micro-batch still finds the version before it.
+    """
+
+    def __init__(self, root: str, keep: int = 2):
+        self.root, self.keep, self.written = root, keep, []
+
+    def wrote(self, spark: SparkSession, batch_id: int) -> None:
+        self.written.append(batch_id)
+        while len(self.written) > self.keep:
+            remove_folder(spark, _batch_folder(self.root, self.written.pop(0)))
+
+
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     """The table written by the newest micro-batch under ``root``, if any."""
     folder = _latest_batch(spark, root)
@@ -317,12 +333,14 @@ def start_top_pickup_points(
     Each trigger counts its own lines per point with a distributed
     aggregate, merges them into the summary of the previous trigger and
     keeps at most ``capacity`` counters; the summary (bounded, never the raw
-    points) is written to the trigger's own folder under ``output``.
+    points) is written to the trigger's own folder under ``output``, and the
+    run keeps only its two newest summaries.
     """
     points = decoded(lines).where(pickup_is_known()).select(
         "pickup_longitude", "pickup_latitude"
     )
     keys = ["pickup_longitude", "pickup_latitude"]
+    versions = _Versions(output)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -332,6 +350,7 @@ def start_top_pickup_points(
         merge_heavy_hitters(summary, counts, keys, capacity).write.mode("overwrite").parquet(
             _batch_folder(output, batch_id)
         )
+        versions.wrote(spark, batch_id)
 
     return start_each_batch(points, merge, checkpoint, "append", trigger)
 
@@ -358,7 +377,7 @@ def start_watermarked_hourly_counts(
     are finalized and their state dropped; lines arriving after that are
     ignored. Update mode emits only changed windows, which are merged into
     the previous result: every trigger writes the full table to its own
-    batch folder under ``output``.
+    batch folder under ``output``, and the run keeps only its two newest.
     """
     counts = (
         decoded(lines)
@@ -374,6 +393,8 @@ def start_watermarked_hourly_counts(
         )
     )
 
+    versions = _Versions(output)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = _latest_batch(spark, output, before=batch_id)
@@ -382,6 +403,7 @@ def start_watermarked_hourly_counts(
             kept = spark.read.parquet(previous).join(batch.select("window_start"), "window_start", "left_anti")
             table = kept.unionByName(batch)
         table.write.mode("overwrite").parquet(_batch_folder(output, batch_id))
+        versions.wrote(spark, batch_id)
 
     return start_each_batch(counts, upsert, checkpoint, "update", trigger)
 

@@ -1,4 +1,4 @@
-"""Small trip tables built inside the tests."""
+"""Small trip tables built inside the tests; every trip here is made up for the tests."""
 
 from __future__ import annotations
 

@@ -14,6 +14,7 @@ from taxilens.plans.sql import district_whole_km, register_trip_sql
 from taxilens.schema import TRIP_COLUMNS
 from taxilens.sources.csv import read_trips_csv, read_trips_csv_inferred, write_trips_csv
 
+# Made-up trips with awkward text, numbers and times, for the round-trip test.
 ODD = [
     trip(id=" spaced ", flag=" N "),
     trip(id="cr\r", flag="N\r"),

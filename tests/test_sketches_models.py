@@ -146,3 +146,46 @@ def test_forecast_covers_recent_keys(spark, sample_dir):
     rows = out.collect()
     assert rows and len({r["forecast_date"] for r in rows}) == 1
     assert all(r["forecast_trips"] >= 0 for r in rows)
+
+
+def test_sample_bound_holds_per_district(spark, sample_dir):
+    clean = jobs.clean(spark, sample_dir)
+    totals = {r[0]: r[1] for r in clean.groupBy("district_start").count().collect()}
+    picked = {r[0]: r[1] for r in sketches.trip_sample(clean, 0.01).groupBy("district_start").count().collect()}
+    for d, n in totals.items():
+        assert abs(picked.get(d, 0) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
+
+
+def test_stream_distinct_ids_per_hour_within_error(spark, sample_dir):
+    from taxilens.sources.tables import read_feed, table_path
+    from taxilens.streaming import jobs as stream_jobs
+    from taxilens.streaming.decode import decode_trips, enrich
+
+    approx = {r["hour"]: r["distinct_ids"] for r in stream_jobs.run_stream_distinct_trips_approx(spark, sample_dir).collect()}
+    lines = enrich(decode_trips(read_feed(spark, table_path(sample_dir, "trip_feed"))))
+    exact = {
+        r[0]: r[1]
+        for r in lines.where(F.col("id").isNotNull() & F.col("hour").isNotNull())
+        .groupBy("hour").agg(F.countDistinct("id")).collect()
+    }
+    assert approx.keys() == exact.keys()
+    errors = [abs(approx[h] / exact[h] - 1) for h in exact]
+    assert sum(errors) / len(errors) <= 0.02 and max(errors) <= 0.10
+    assert all(approx[h] == exact[h] for h in exact if exact[h] <= 100)
+
+
+def test_stream_top_points_heavy_hitters(spark, sample_dir):
+    from taxilens.sources.tables import read_feed, table_path
+    from taxilens.streaming import jobs as stream_jobs
+    from taxilens.streaming.decode import decode_trips, pickup_is_known
+
+    got = {(r[0], r[1]): r[2] for r in stream_jobs.run_stream_top_pickup_points(spark, sample_dir).collect()}
+    points = decode_trips(read_feed(spark, table_path(sample_dir, "trip_feed"))).where(pickup_is_known())
+    n = points.count()
+    exact = {(r[0], r[1]): r[2] for r in points.groupBy("pickup_longitude", "pickup_latitude").count().collect()}
+    assert len(got) <= 10
+    for point, count in exact.items():
+        if count > 0.01 * n:
+            assert point in got
+    for point, est in got.items():
+        assert abs(est - exact[point]) <= 0.001 * n

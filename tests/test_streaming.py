@@ -164,3 +164,11 @@ def test_plain_text_stream_decodes(spark, scratch):
     sj.await_completion(sj.start_decode(read_text_stream(spark, folder), out, ck))
     got = sorted(r["id"] for r in spark.read.parquet(out).collect())
     assert got == ["id1", "id2"]
+
+
+def test_versioned_outputs_keep_two_newest(spark, scratch):
+    feed = f"{scratch}/feed"
+    _feed_files(spark, feed, [LINES[:3], LINES[3:6], LINES[6:9], LINES[9:]])
+    out, ck = f"{scratch}/top", f"{scratch}/top_ck"
+    sj.await_completion(sj.start_top_pickup_points(read_feed_stream(spark, feed, 1), out, ck))
+    assert sorted(os.listdir(out)) == ["batch_id=2", "batch_id=3"]

@@ -200,22 +200,26 @@ def trip_duration_model(clean: DataFrame, max_seconds: float = 86_400.0) -> Data
     return scored.select("id", predicted.alias("predicted_s"))
 
 
-def hourly_demand_forecast(clean: DataFrame, weeks: int = 4) -> DataFrame:
-    """Forecast trips per start district and hour for the day after the history ends.
-
-    For each (district, hour) seen in the last ``weeks`` weeks: the mean of
-    the same weekday over those weeks, blended half and half with the mean of
-    the last seven days. Days without trips count as zero in both means, and
-    they need no rows: the sums are divided by the number of days in each
-    window. One pass of daily counts (a small aggregate) feeds both means.
+def hourly_demand_forecast(clean: DataFrame, weeks: int = 4, target: dt.date | None = None) -> DataFrame:
+    """Forecast trips per start district and hour for one day.
+
+    ``target`` defaults to the day after the history ends; only trips before
+    it are used. For each (district, hour) seen in the last ``weeks`` weeks:
+    the mean of the same weekday over those weeks, blended half and half
+    with the mean of the last seven days. Days without trips count as zero
+    in both means, and they need no rows: the sums are divided by the number
+    of days in each window. One pass of daily counts (a small aggregate)
+    feeds both means.
     """
     dated = clean.where(F.col("pickup_datetime").isNotNull()).withColumn("pickup_date", pickup_date())
-    last = dated.agg(F.max("pickup_date").alias("d")).first()["d"]
     spark = clean.sparkSession
     schema = "forecast_date date, district_start int, hour int, forecast_trips double"
-    if last is None:
-        return spark.createDataFrame([], schema)
-    target = last + dt.timedelta(days=1)
+    if target is None:
+        last = dated.agg(F.max("pickup_date").alias("d")).first()["d"]
+        if last is None:
+            return spark.createDataFrame([], schema)
+        target = last + dt.timedelta(days=1)
+    last = target - dt.timedelta(days=1)
     first = target - dt.timedelta(days=7 * weeks)
     same_days = [target - dt.timedelta(days=7 * w) for w in range(1, weeks + 1)]
     recent_start = target - dt.timedelta(days=7)

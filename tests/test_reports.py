@@ -158,3 +158,30 @@ def test_duplicate_report_counts_versions(spark):
     ]
     got = {r["id"]: (r["copies"], r["versions"]) for r in quality.duplicate_trip_report(trips_df(spark, rows)).collect()}
     assert got == {"same": (2, 1), "changed": (3, 2), "nan": (2, 1), "nulls": (2, 1)}
+
+
+def test_menu_reports_match_the_report_functions(spark, data_root):
+    from taxilens.plans import jobs
+    from taxilens.plans.menu import REPORTS, run_menu_report
+
+    clean = jobs.clean(spark, f"{data_root}/sf0.001")
+    direct = {
+        1: reports.daily_district_counts(clean),
+        2: reports.district_summary(clean),
+        3: reports.long_group_trips(clean).select("distance_km", "trip_duration", "passenger_count"),
+        4: reports.hourly_counts(clean),
+        5: reports.trips_at(clean, -73.99, 40.75, 18),
+        6: reports.vendor_day_hour_counts(clean),
+        7: reports.weekend_hourly_counts(clean),
+        8: reports.vendor_peak_hours(clean, (1, 7)),
+    }
+    for number in REPORTS:
+        got = sorted((tuple(r) for r in run_menu_report(clean, number).collect()), key=repr)
+        assert got == sorted((tuple(r) for r in direct[number].collect()), key=repr), number
+
+
+def test_menu_command_line_prints_a_report(spark, data_root, capsys):
+    from taxilens.plans.menu import main
+
+    main(["--trips", f"{data_root}/sf0.001/taxi_trips.parquet", "--report", "4"])
+    assert "trips" in capsys.readouterr().out

@@ -189,3 +189,25 @@ def test_stream_top_points_heavy_hitters(spark, sample_dir):
             assert point in got
     for point, est in got.items():
         assert abs(est - exact[point]) <= 0.001 * n
+
+
+def test_forecast_beats_previous_day_on_held_out_days(spark, data_root):
+    import datetime as dt
+
+    clean = jobs.clean(spark, f"{data_root}/sf0.1")
+    actual_rows = (
+        clean.where(F.col("pickup_datetime").isNotNull())
+        .groupBy(F.to_date("pickup_datetime").alias("d"), "district_start", "hour")
+        .count()
+        .collect()
+    )
+    actual = {(r["d"], r["district_start"], r["hour"]): r["count"] for r in actual_rows}
+    model_err = naive_err = 0.0
+    for target in [dt.date(2025, 6, 1) + dt.timedelta(days=i) for i in range(0, 28, 3)]:
+        forecast = {(r["district_start"], r["hour"]): r["forecast_trips"] for r in models.hourly_demand_forecast(clean, target=target).collect()}
+        keys = {(d, h) for (day, d, h) in actual if day == target} | set(forecast)
+        for d, h in keys:
+            truth = actual.get((target, d, h), 0)
+            model_err += abs(forecast.get((d, h), 0.0) - truth)
+            naive_err += abs(actual.get((target - dt.timedelta(days=1), d, h), 0) - truth)
+    assert model_err < naive_err

@@ -306,16 +306,24 @@ def start_lookup_request_counts(
 ) -> StreamingQuery:
     """Live answers to stored point-and-hour requests.
 
-    The stream keeps running line counts per (pickup district, hour) in its
-    checkpoint: at most 125 groups whatever the feed volume. After each
-    trigger that bounded table is joined with the static requests, each
-    request_id once, and the answers replace the ``output`` table.
+    The feed stream is joined with the static requests: a left-semi
+    stream-static join keeps the lines whose (pickup district, hour) some
+    request asks about; those keys number at most 125 (4 districts x 24
+    hours plus null), so the static side is broadcast. Running line counts
+    per key live in the checkpoint, bounded by the same 125 keys. After each
+    trigger the counts are joined with the requests, each request_id once,
+    and the answers replace the ``output`` table.
     """
     trips = enriched(lines).select(
         quadrant("pickup_longitude", "pickup_latitude").alias("district_start"), "hour"
     )
-    counts = reports.district_hour_counts(trips)
     reqs = distinct_requests(requests)
+    asked = (
+        reqs.where(F.col("district").isNotNull() & F.col("request_hour").isNotNull())
+        .select(F.col("district").alias("district_start"), F.col("request_hour").alias("hour"))
+        .distinct()
+    )
+    counts = reports.district_hour_counts(trips.join(F.broadcast(asked), ["district_start", "hour"], "left_semi"))
     return start_snapshots(
         counts, output, checkpoint, derive=lambda batch: answer_requests(reqs, batch), trigger=trigger
     )

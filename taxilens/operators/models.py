@@ -110,25 +110,6 @@ def pickup_kmeans(
     )
 
 
-def _stationary_shares(flows: pd.DataFrame, tolerance: float, max_rounds: int) -> pd.DataFrame:
-    districts = sorted(set(flows["district_start"]).union(flows["district_end"]))
-    index = {d: i for i, d in enumerate(districts)}
-    n = len(districts)
-    counts = np.zeros((n, n))
-    for s, e, c in flows[["district_start", "district_end", "trips"]].itertuples(index=False):
-        counts[index[s], index[e]] += c
-    out = counts.sum(axis=1)
-    p = np.where(out[:, None] > 0, counts / np.where(out > 0, out, 1)[:, None], np.eye(n))
-    share = np.full(n, 1.0 / n) if n else np.zeros(0)
-    for _ in range(max_rounds):
-        nxt = share @ p
-        done = np.max(np.abs(nxt - share)) <= tolerance if n else True
-        share = nxt
-        if done:
-            break
-    return pd.DataFrame({"district": np.array(districts, dtype="int32"), "share": share})
-
-
 def district_flow_stationary(
     clean: DataFrame, tolerance: float = 1e-12, max_rounds: int = 10_000
 ) -> DataFrame:
@@ -143,10 +124,28 @@ def district_flow_stationary(
         .groupBy("district_start", "district_end")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
-    return flows.groupBy(F.lit(0).alias("_all")).applyInPandas(
-        lambda pdf: _stationary_shares(pdf, tolerance, max_rounds),
-        "district int, share double",
-    )
+
+    # Defined here, using only numpy and pandas, so that it is shipped to the
+    # Python workers by value and needs no installed copy of this package there.
+    def shares(pdf: pd.DataFrame) -> pd.DataFrame:
+        districts = sorted(set(pdf["district_start"]).union(pdf["district_end"]))
+        index = {d: i for i, d in enumerate(districts)}
+        n = len(districts)
+        counts = np.zeros((n, n))
+        for s, e, c in pdf[["district_start", "district_end", "trips"]].itertuples(index=False):
+            counts[index[s], index[e]] += c
+        out = counts.sum(axis=1)
+        p = np.where(out[:, None] > 0, counts / np.where(out > 0, out, 1)[:, None], np.eye(n))
+        share = np.full(n, 1.0 / n)
+        for _ in range(max_rounds):
+            nxt = share @ p
+            done = np.max(np.abs(nxt - share)) <= tolerance
+            share = nxt
+            if done:
+                break
+        return pd.DataFrame({"district": np.array(districts, dtype="int32"), "share": share})
+
+    return flows.groupBy(F.lit(0).alias("_all")).applyInPandas(shares, "district int, share double")
 
 
 # Trip durations used for training, in seconds.

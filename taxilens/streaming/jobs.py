@@ -31,14 +31,13 @@ from pyspark.sql.streaming import StreamingQuery
 from taxilens.functions.calendar import instant_wall_clock, wall_clock_instant
 from taxilens.functions.geo import quadrant
 from taxilens.operators import reports
-from taxilens.operators.cleaning import clean_trips
+from taxilens.operators.cleaning import FENCE_SQL, clean_trips
 from taxilens.operators.lookups import answer_requests, distinct_requests
 from taxilens.operators.sketches import approx_distinct, merge_heavy_hitters
 from taxilens.schema import TRIP_COLUMNS
 from taxilens.session import list_children, remove_folder, run_folder
 from taxilens.sources.feed import read_feed_stream
 from taxilens.sources.tables import read_requests, table_path
-from taxilens.operators.cleaning import FENCE_SQL
 from taxilens.streaming.decode import (
     DECODED_FEED_SQL,
     ENRICHED_FEED_SQL,

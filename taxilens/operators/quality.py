@@ -28,12 +28,19 @@ def duplicate_trip_report(trips: DataFrame) -> DataFrame:
 def missing_from_feed(trips: DataFrame, decoded_feed: DataFrame) -> DataFrame:
     """Distinct trip ids that no decoded feed line carries, compared as exact text.
 
-    Both sides are de-duplicated with a map-side partial aggregate, hash
-    partitioned on id, and the anti join reuses that partitioning.
+    Exported and delivered ids are stacked with a flag for their side and
+    reduced by one aggregate per id (pre-aggregated in every task, so a
+    repeated id costs one row per task), keeping ids seen only on the export
+    side. One shuffle and no join, whatever the size of either side.
     """
-    exported = trips.select("id").distinct()
-    delivered = decoded_feed.select("id").where(F.col("id").isNotNull()).distinct()
-    return exported.join(delivered, "id", "left_anti")
+    exported = trips.select("id", F.lit(True).alias("_exported"), F.lit(False).alias("_delivered"))
+    delivered = decoded_feed.where(F.col("id").isNotNull()).select(
+        "id", F.lit(False).alias("_exported"), F.lit(True).alias("_delivered")
+    )
+    sides = exported.unionByName(delivered).groupBy("id").agg(
+        F.bool_or("_exported").alias("_exported"), F.bool_or("_delivered").alias("_delivered")
+    )
+    return sides.where(F.col("_exported") & ~F.col("_delivered")).select("id")
 
 
 def hourly_reconcile(trips: DataFrame, enriched_feed: DataFrame) -> DataFrame:

@@ -351,12 +351,16 @@ def start_top_pickup_points(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        previous = _latest_batch(spark, output, before=batch_id)
-        summary = spark.read.parquet(previous) if previous else None
-        merge_heavy_hitters(summary, counts, keys, capacity).write.mode("overwrite").parquet(
-            _batch_folder(output, batch_id)
-        )
+        # The merge reads the batch's counts twice (cut-off, then write).
+        counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).persist()
+        try:
+            previous = _latest_batch(spark, output, before=batch_id)
+            summary = spark.read.parquet(previous) if previous else None
+            merge_heavy_hitters(summary, counts, keys, capacity).write.mode("overwrite").parquet(
+                _batch_folder(output, batch_id)
+            )
+        finally:
+            counts.unpersist()
         versions.wrote(spark, batch_id)
 
     return start_each_batch(points, merge, checkpoint, "append", trigger)

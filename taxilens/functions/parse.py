@@ -19,8 +19,9 @@ EDGE_CHARACTERS = "".join(chr(c) for c in range(0x00, 0x21)) + "".join(chr(c) fo
 
 # An optional sign and ASCII digits.
 INT_PATTERN = r"^[+-]?[0-9]+$"
-# Decimal or exponent notation with ASCII digits, or NaN / Infinity in any case.
-DOUBLE_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|infinity))$"
+# Decimal or exponent notation with ASCII digits, an optionally signed Infinity,
+# or NaN; the words in any case.
+DOUBLE_PATTERN = r"^([+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:infinity))|(?i:nan))$"
 # yyyy-MM-dd, a space or T, HH:mm:ss and an optional fraction of a second.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 

@@ -121,7 +121,7 @@ def pickup_is_known() -> Column:
 _STRIP = r"regexp_replace({f}, '^[\x00-\x20\x7f-\x{{9f}}]+|[\x00-\x20\x7f-\x{{9f}}]+$', '', 'g')"
 _DUCK_PARSERS = {
     "int": "CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END",
-    "double": "CASE WHEN regexp_full_match({t}, '[+-]?(([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|infinity))') "
+    "double": "CASE WHEN regexp_full_match({t}, '([+-]?(([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:infinity))|(?i:nan))') "
     "THEN TRY_CAST({t} AS DOUBLE) END",
     "timestamp_ntz": "CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?') "
     "THEN TRY_CAST({t} AS TIMESTAMP) END",

@@ -95,3 +95,44 @@ def test_decoder_matches_field_rules(spark, rows):
         actual = list(got[i])[1:]
         diff = [(j, repr(fields[j]) if j < len(fields) else None, a, b) for j, (a, b) in enumerate(zip(actual, expect)) if not _same(a, b)]
         assert not diff, diff
+
+
+HEADER = "id,vendor_id,pickup_datetime,dropoff_datetime,passenger_count,pickup_longitude,pickup_latitude,dropoff_longitude,dropoff_latitude,store_and_fwd_flag,trip_duration"
+
+
+def py_reason(value):
+    stripped = _strip(value)
+    if stripped == "":
+        return "blank"
+    if stripped == HEADER:
+        return "header"
+    fields = value.split(",")
+    if len(fields) != 11:
+        return "field_count"
+    for j, parse in enumerate(PARSERS):
+        if parse is not py_text and fields[j] != "" and parse(fields[j]) is None:
+            return "bad_value"
+    if fields[0] == "":
+        return "missing_id"
+    return None
+
+
+# Made-up whole lines for the test: good, damaged, cut short, too long, blank and header.
+whole_lines = st.one_of(
+    st.tuples(*[_field(k) for k in KINDS]).map(",".join),
+    st.tuples(*[_field(k) for k in KINDS[:6]]).map(",".join),
+    st.tuples(*[_field(k) for k in KINDS], st.text(max_size=4)).map(",".join),
+    st.sampled_from(["", "   ", "\t\r", HEADER, " " + HEADER + "\r", HEADER.upper()]),
+)
+
+
+@settings(max_examples=25, deadline=None, phases=[Phase.explicit, Phase.generate])
+@given(st.lists(whole_lines, min_size=1, max_size=20))
+def test_quarantine_matches_rules(spark, values):
+    from taxilens.streaming.decode import quarantine_reason
+
+    t = dt.datetime(2025, 1, 1)
+    df = spark.createDataFrame([(i, t, v) for i, v in enumerate(values)], FEED_SCHEMA)
+    got = {r["seq"]: r["reason"] for r in df.select("seq", quarantine_reason("value").alias("reason")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == py_reason(v), (v, got[i], py_reason(v))

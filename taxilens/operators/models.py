@@ -12,7 +12,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -187,12 +187,13 @@ def trip_duration_model(clean: DataFrame, max_seconds: float = 86_400.0) -> Data
     """
     featured = duration_features(clean)
     names = [c for c in featured.columns if c.startswith("f_")]
-    assembler = VectorAssembler(inputCols=names, outputCol="features")
-    train = assembler.transform(
-        featured.where(F.col("trip_duration").between(MIN_TRAIN_SECONDS, MAX_TRAIN_SECONDS))
-    ).select("features", F.log(F.col("trip_duration").cast("double")).alias("label"))
+    # One array expression turned into a vector: cheaper per row than assembling 53 columns.
+    vector = array_to_vector(F.array(*[F.col(n).cast("double") for n in names])).alias("features")
+    train = featured.where(F.col("trip_duration").between(MIN_TRAIN_SECONDS, MAX_TRAIN_SECONDS)).select(
+        vector, F.log(F.col("trip_duration").cast("double")).alias("label")
+    )
     model = LinearRegression(solver="normal", regParam=1e-6, elasticNetParam=0.0).fit(train)
-    scored = model.transform(assembler.transform(featured).select("id", "features"))
+    scored = model.transform(featured.select("id", vector))
     predicted = F.least(
         F.greatest(F.exp(F.col("prediction")), F.lit(1.0)), F.lit(max_seconds)
     )

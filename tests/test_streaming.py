@@ -171,3 +171,14 @@ def test_versioned_outputs_keep_two_newest(spark, scratch):
     out, ck = f"{scratch}/top", f"{scratch}/top_ck"
     sj.await_completion(sj.start_top_pickup_points(read_feed_stream(spark, feed, 1), out, ck))
     assert sorted(os.listdir(out)) == ["batch_id=2", "batch_id=3"]
+
+
+def test_live_filter_uses_unrounded_distance(spark):
+    from taxilens.operators.cleaning import clean_trips
+
+    lat2 = 40.75 + 0.9997 / 111.18957696
+    # Made-up line for the test: 0.9997 km, ten minutes, three passengers.
+    line = f"idx,1,2025-01-06 18:05:00,2025-01-06 18:15:00,3,-73.99,40.75,-73.99,{lat2!r},N,600"
+    decoded = decode_trips(_lines(spark, [(1, line)]))
+    assert reports.long_group_trips(enrich(decoded)).count() == 0
+    assert reports.long_group_trips(clean_trips(decoded)).count() == 1

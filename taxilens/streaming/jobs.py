@@ -302,6 +302,7 @@ def start_lookup_request_counts(
     output: str,
     checkpoint: str,
     trigger: str | None = None,
+    requests_table: str | None = None,
 ) -> StreamingQuery:
     """Live answers to stored point-and-hour requests.
 
@@ -312,11 +313,19 @@ def start_lookup_request_counts(
     per key live in the checkpoint, bounded by the same 125 keys. After each
     trigger the counts are joined with the requests, each request_id once,
     and the answers replace the ``output`` table.
+
+    With ``requests_table`` the requests are de-duplicated once, written
+    there, and every trigger reads that table instead of repeating the
+    de-duplication shuffle over the whole request table.
     """
+    spark = lines.sparkSession
+    reqs = distinct_requests(requests)
+    if requests_table:
+        reqs.write.mode("errorifexists").parquet(requests_table)
+        reqs = spark.read.parquet(requests_table)
     trips = enriched(lines).select(
         quadrant("pickup_longitude", "pickup_latitude").alias("district_start"), "hour"
     )
-    reqs = distinct_requests(requests)
     asked = (
         reqs.where(F.col("district").isNotNull() & F.col("request_hour").isNotNull())
         .select(F.col("district").alias("district_start"), F.col("request_hour").alias("hour"))
@@ -530,7 +539,9 @@ def run_stream_lookup_request_counts(spark: SparkSession, data_dir: str) -> Data
         spark,
         data_dir,
         "stream_lookup_request_counts",
-        lambda lines, out, ck: start_lookup_request_counts(lines, requests, out, ck),
+        lambda lines, out, ck: start_lookup_request_counts(
+            lines, requests, out, ck, requests_table=f"{out}_requests"
+        ),
     )
     return spark.read.parquet(output)
 

@@ -179,6 +179,14 @@ def run_duplicate_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_trip_report(trips(spark, data_dir))
 
 
+def run_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.flag_audit(trips(spark, data_dir))
+
+
+def run_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duration_audit(trips(spark, data_dir))
+
+
 def _decoded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_trips(read_feed(spark, table_path(data_dir, "trip_feed")))
 

@@ -39,6 +39,8 @@ CASES = {
     "lookup_request_counts": (jobs.run_lookup_request_counts, lookups.LOOKUP_REQUEST_COUNTS_SQL),
     "lookup_request_trips": (jobs.run_lookup_request_trips, lookups.LOOKUP_REQUEST_TRIPS_SQL),
     "duplicate_trip_report": (jobs.run_duplicate_trip_report, quality.DUPLICATE_TRIP_REPORT_SQL),
+    "flag_audit": (jobs.run_flag_audit, quality.FLAG_AUDIT_SQL),
+    "duration_audit": (jobs.run_duration_audit, quality.DURATION_AUDIT_SQL),
     "feed_missing_trips": (jobs.run_feed_missing_trips, quality.FEED_MISSING_TRIPS_SQL),
     "stream_batch_hourly_reconcile": (
         jobs.run_stream_batch_hourly_reconcile,

@@ -185,3 +185,27 @@ def test_menu_command_line_prints_a_report(spark, data_root, capsys):
 
     main(["--trips", f"{data_root}/sf0.001/taxi_trips.parquet", "--report", "4"])
     assert "trips" in capsys.readouterr().out
+
+
+def test_flag_audit_normalizes_variants(spark):
+    # Made-up flag values for the test, including junk.
+    flags = ["N", "n", " N", "N ", "Y\r", "y", "0", None, "junk" * 50]
+    got = {r["flag"]: (r["normalized"], r["rows"]) for r in quality.flag_audit(trips_df(spark, [trip(flag=f, id=str(i)) for i, f in enumerate(flags)])).collect()}
+    assert got["n"] == ("N", 1) and got[" N"] == ("N", 1) and got["Y\r"] == ("Y", 1) and got["y"] == ("Y", 1)
+    assert got["0"] == (None, 1) and got[None] == (None, 1) and got["junk" * 50] == (None, 1)
+
+
+def test_duration_audit_outcomes(spark):
+    base = D(2025, 1, 6, 10)
+    rows = [
+        trip(duration=None, id="missing"),
+        trip(duration=-5, id="negative"),
+        trip(duration=0, id="zero"),
+        trip(duration=86_000, id="running"),
+        trip(duration=600, id="ok"),
+    ]
+    odd = list(trip(duration=600, id="off"))
+    odd[3] = base + dt.timedelta(seconds=900)
+    odd[2] = base
+    got = {r["outcome"]: r["rows"] for r in quality.duration_audit(trips_df(spark, rows + [tuple(odd)])).collect()}
+    assert got == {"missing": 1, "negative": 1, "zero": 1, "meter_left_running": 1, "disagrees_with_times": 1, "ok": 1}

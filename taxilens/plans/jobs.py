@@ -49,141 +49,174 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_geofence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with both ends inside the city box, rows unchanged."""
     return geofence(trips(spark, data_dir))
 
 
 def run_district_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start and end district of each fenced trip."""
     return with_districts(geofence(trips(spark, data_dir))).select(
         "id", "district_start", "district_end"
     )
 
 
 def run_trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded great-circle distance of each fenced trip."""
     return with_distance(geofence(trips(spark, data_dir))).select("id", "distance_km")
 
 
 def run_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day, month, hour, day of year and weekday of every trip's pickup."""
     parts = calendar_parts("pickup_datetime")
     return trips(spark, data_dir).select("id", *[c.alias(n) for n, c in parts.items()])
 
 
 def run_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean trips: fenced, tagged, measured, dated, zero distances dropped."""
     return clean(spark, data_dir)
 
 
 def run_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per cleaning outcome over the whole export."""
     return cleaning_audit(trips(spark, data_dir))
 
 
 def run_daily_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu report 1: trips per day of month and start district, ordered."""
     return reports.daily_district_counts(clean(spark, data_dir))
 
 
 def run_district_avg_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu report 2: mean trip duration per start district."""
     return reports.district_avg_duration(clean(spark, data_dir))
 
 
 def run_top_district_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu report 2: the district with the longest mean duration."""
     return reports.top_district_by_duration(clean(spark, data_dir))
 
 
 def run_district_avg_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu report 2: whole-km and exact mean distance per start district."""
     return reports.district_avg_distance(clean(spark, data_dir))
 
 
 def run_top_district_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu report 2: the district with the longest whole-km mean distance."""
     return reports.top_district_by_distance(clean(spark, data_dir))
 
 
 def run_long_group_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu report 3: trips of at least 1 km and 10 minutes with three or more passengers."""
     return reports.long_group_trips(clean(spark, data_dir)).select(
         "distance_km", "trip_duration", "passenger_count"
     )
 
 
 def run_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu report 4: trips per hour of day."""
     return reports.hourly_counts(clean(spark, data_dir))
 
 
 def run_point_hour_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu report 5: trips starting in the district of a point at 18:00."""
     return reports.trips_at(clean(spark, data_dir), POINT_LONGITUDE, POINT_LATITUDE, POINT_HOUR)
 
 
 def run_point_hour_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu report 5: the number of those trips, as one row."""
     return reports.count_at(clean(spark, data_dir), POINT_LONGITUDE, POINT_LATITUDE, POINT_HOUR)
 
 
 def run_district_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu report 2 in one pass, with the leading districts flagged."""
     return reports.district_summary(clean(spark, data_dir))
 
 
 def run_implausible_speed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips whose duration is missing, not positive or implies over 100 km/h."""
     return reports.implausible_speed_trips(clean(spark, data_dir))
 
 
 def run_vendor_day_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu report 6: trips per day of year, vendor and hour."""
     return reports.vendor_day_hour_counts(clean(spark, data_dir))
 
 
 def run_vendor_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per hour of day and vendor."""
     return reports.vendor_hour_counts(clean(spark, data_dir))
 
 
 def run_weekend_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu report 7: trips per hour on Sundays and Saturdays, ordered."""
     return reports.weekend_hourly_counts(clean(spark, data_dir))
 
 
 def run_vendor_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu report 8: busiest hour per vendor on days 1 to 7 of the year."""
     return reports.vendor_peak_hours(clean(spark, data_dir), (1, 7))
 
 
 def run_vendor_daily_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest hour per vendor on every day of the year."""
     return reports.vendor_peak_hours(clean(spark, data_dir), None)
 
 
 def run_daily_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per day-long tumbling window of pickup time."""
     return reports.window_counts(clean(spark, data_dir), "1 day")
 
 
 def run_time_of_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per hour-long window of the time of day, dates folded together."""
     return reports.time_of_day_counts(clean(spark, data_dir), 3600)
 
 
 def run_district_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per start district and hour: every point-and-hour answer at once."""
     return reports.district_hour_counts(clean(spark, data_dir))
 
 
 def run_origin_destination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pair of start and end district."""
     return reports.origin_destination_counts(clean(spark, data_dir))
 
 
 def run_date_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per calendar date and start district."""
     return reports.date_district_counts(clean(spark, data_dir))
 
 
 def run_top_pickup_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten exact pickup points where most trips start."""
     return reports.top_pickup_points(clean(spark, data_dir), 10)
 
 
 def run_lookup_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to every stored point-and-hour request."""
     requests = read_requests(spark, table_path(data_dir, "lookup_requests"))
     return lookups.lookup_request_counts(requests, clean(spark, data_dir))
 
 
 def run_lookup_request_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips behind every stored point-and-hour request."""
     requests = read_requests(spark, table_path(data_dir, "lookup_requests"))
     return lookups.lookup_request_trips(requests, clean(spark, data_dir))
 
 
 def run_duplicate_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip ids exported more than once, with copies and versions."""
     return quality.duplicate_trip_report(trips(spark, data_dir))
 
 
 def run_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-and-forward flag variants of the export and their normalized value."""
     return quality.flag_audit(trips(spark, data_dir))
 
 
 def run_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per trip-duration outcome of the export."""
     return quality.duration_audit(trips(spark, data_dir))
 
 
@@ -192,42 +225,52 @@ def _decoded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_feed_missing_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported trip ids that no feed line delivered."""
     return quality.missing_from_feed(trips(spark, data_dir), _decoded_feed(spark, data_dir))
 
 
 def run_stream_batch_hourly_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup hour in the export and in the feed, and the gap."""
     return quality.hourly_reconcile(trips(spark, data_dir), enrich(_decoded_feed(spark, data_dir)))
 
 
 def run_daily_distinct_trips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct trip ids per pickup date."""
     return sketches.daily_distinct_trips_approx(trips(spark, data_dir))
 
 
 def run_district_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of duration per start district."""
     return sketches.district_duration_quantiles(clean(spark, data_dir))
 
 
 def run_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of the clean trips."""
     return sketches.trip_sample(clean(spark, data_dir), 0.01)
 
 
 def run_pickup_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four k-means clusters of pickup points, seeded at the district centres."""
     return models.pickup_kmeans(clean(spark, data_dir))
 
 
 def run_district_flow_stationary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-run share of taxis per district from start-to-end flows."""
     return models.district_flow_stationary(clean(spark, data_dir))
 
 
 def run_trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted duration of every clean trip from a fitted log-linear model."""
     return models.trip_duration_model(clean(spark, data_dir))
 
 
 def run_hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day trips per start district and hour."""
     return models.hourly_demand_forecast(clean(spark, data_dir))
 
 
 def run_sql_trip_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean whole-km distance per start district, answered in SQL."""
     return district_whole_km(spark, clean(spark, data_dir))
 
 

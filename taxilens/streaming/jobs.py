@@ -482,46 +482,56 @@ def _run(spark: SparkSession, data_dir: str, job: str, start, files_per_trigger:
 
 
 def run_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed line decoded into seq and the 11 typed trip fields."""
     return spark.read.parquet(_run(spark, data_dir, "stream_decode", start_decode))
 
 
 def run_stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decoded line with unrounded distance, hour and day of year."""
     return spark.read.parquet(_run(spark, data_dir, "stream_enrich", start_enrich))
 
 
 def run_stream_long_group_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live filter: lines of at least 1 km and 10 minutes with three or more passengers."""
     return spark.read.parquet(_run(spark, data_dir, "stream_long_group_trips", start_long_group_trips))
 
 
 def run_live_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running lines per pickup hour, restartable from the checkpoint."""
     return spark.read.parquet(_run(spark, data_dir, "live_hourly_counts", start_hourly_counts))
 
 
 def run_stream_vendor_day_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running lines per day of year, vendor and hour."""
     return spark.read.parquet(
         _run(spark, data_dir, "stream_vendor_day_hour_counts", start_vendor_day_hour_counts)
     )
 
 
 def run_stream_vendor_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running lines per hour and vendor."""
     return spark.read.parquet(_run(spark, data_dir, "stream_vendor_hour_counts", start_vendor_hour_counts))
 
 
 def run_stream_daily_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running lines per day-long window of pickup time, late lines included."""
     return spark.read.parquet(_run(spark, data_dir, "stream_daily_window_counts", start_daily_window_counts))
 
 
 def run_stream_clean_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running lines per hour over lines that pass the batch cleaning."""
     return spark.read.parquet(_run(spark, data_dir, "stream_clean_hourly_counts", start_clean_hourly_counts))
 
 
 def run_stream_distinct_trips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running approximate distinct trip ids per pickup hour."""
     return spark.read.parquet(
         _run(spark, data_dir, "stream_distinct_trips_approx", start_distinct_trips_approx)
     )
 
 
 def run_stream_vendor_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest hour per vendor and day of year over the feed."""
     return spark.read.parquet(_run(spark, data_dir, "stream_vendor_peak_hours", start_vendor_peak_hours))
 
 
@@ -534,6 +544,7 @@ def run_stream_peak_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_stream_lookup_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live answers to every stored point-and-hour request."""
     requests = read_requests(spark, table_path(data_dir, "lookup_requests"))
     output = _run(
         spark,
@@ -547,6 +558,7 @@ def run_stream_lookup_request_counts(spark: SparkSession, data_dir: str) -> Data
 
 
 def run_stream_top_pickup_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate ten busiest exact pickup points of the feed."""
     output = _run(spark, data_dir, "stream_top_pickup_points", start_top_pickup_points)
     summary = read_latest(spark, output)
     if summary is None:
@@ -555,6 +567,7 @@ def run_stream_top_pickup_points(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_stream_hourly_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per hour-long event-time window under a watermark."""
     output = _run(spark, data_dir, "stream_hourly_counts_watermarked", start_watermarked_hourly_counts)
     table = read_latest(spark, output)
     if table is None:
@@ -563,10 +576,12 @@ def run_stream_hourly_counts_watermarked(spark: SparkSession, data_dir: str) ->
 
 
 def run_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad feed lines with the reason they were set aside."""
     return read_quarantine(spark, _run(spark, data_dir, "feed_quarantine", start_quarantine))
 
 
 def run_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good feed lines landed once each as month-partitioned Parquet, read back."""
     return read_landed_feed(spark, _run(spark, data_dir, "feed_landing", start_feed_landing))
 
 

@@ -2,10 +2,19 @@
 
 Cleaning runs once at landing; the reports then read Parquet with column
 pruning, pushed filters and partition pruning on ``month``.
+
+Each landing run writes a new version folder under the table location and
+nothing is deleted: readers take the newest version whose write finished
+(Spark's ``_SUCCESS`` marker), so a re-run replaces the table as read, never
+adds duplicates, and a reader never sees a half-written version. Older
+versions stay until their owner removes them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +22,7 @@ from pyspark.sql import types as T
 from taxilens.operators.cleaning import CLEAN_TRIPS_SQL, clean_trips, with_clean_sql
 from taxilens.operators.reports import hourly_counts
 from taxilens.schema import CLEAN_COLUMNS, TRIP_SCHEMA
+from taxilens.session import is_file, list_children
 
 CLEAN_SCHEMA = T.StructType(
     list(TRIP_SCHEMA.fields)
@@ -23,19 +33,32 @@ CLEAN_SCHEMA = T.StructType(
 )
 
 
-def land_trips(trips: DataFrame, uri: str) -> None:
-    """Clean ``trips`` and write them to ``uri`` as Parquet partitioned by month.
+_VERSION = "version="
+
 
-    The write replaces the whole table, so running the job again over the
-    same input leaves the same table, never duplicates. Clean rows with a
-    null pickup time land in the null-month partition.
+def land_trips(trips: DataFrame, uri: str) -> str:
+    """Clean ``trips`` and land them under ``uri`` as a new month-partitioned version.
+
+    Returns the version folder written. Clean rows with a null pickup time
+    land in the null-month partition.
     """
-    clean_trips(trips).write.mode("overwrite").partitionBy("month").parquet(uri)
+    version = f"{uri.rstrip('/')}/{_VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    clean_trips(trips).write.mode("errorifexists").partitionBy("month").parquet(version)
+    return version
+
+
+def latest_version(spark: SparkSession, uri: str) -> str:
+    """The newest completely written version folder of the landed table at ``uri``."""
+    root = uri.rstrip("/")
+    for name in sorted((n for n in list_children(spark, root) if n.startswith(_VERSION)), reverse=True):
+        if is_file(spark, f"{root}/{name}/_SUCCESS"):
+            return f"{root}/{name}"
+    raise FileNotFoundError(f"no landed version under {uri}")
 
 
 def read_landed(spark: SparkSession, uri: str) -> DataFrame:
-    """The landed clean-trip table, columns in clean-trip order."""
-    return spark.read.schema(CLEAN_SCHEMA).parquet(uri).select(*CLEAN_COLUMNS)
+    """The landed clean-trip table (its newest version), columns in clean-trip order."""
+    return spark.read.schema(CLEAN_SCHEMA).parquet(latest_version(spark, uri)).select(*CLEAN_COLUMNS)
 
 
 def month_hourly_counts(spark: SparkSession, uri: str, month: int = 3) -> DataFrame:

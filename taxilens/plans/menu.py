@@ -92,7 +92,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--hour", type=int, default=18)
     parser.add_argument("--first-day", type=int, default=1)
     parser.add_argument("--last-day", type=int, default=7)
-    parser.add_argument("--output", help="write the report as Parquet here instead of printing it")
+    parser.add_argument("--output", help="write the report as Parquet to this new folder instead of printing it")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("taxilens-menu").getOrCreate()
     clean = load_clean(spark, args.trips, args.format, persist=False)
@@ -101,7 +101,7 @@ def main(argv: list[str] | None = None) -> None:
         first_day=args.first_day, last_day=args.last_day,
     )
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(100, truncate=False)
 

@@ -35,14 +35,14 @@ _CSV_OPTIONS = {
 
 
 def write_trips_csv(trips: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
-    """Write trips as header CSV, quoting values that need it, replacing ``path``.
+    """Write trips as header CSV, quoting values that need it, to a new folder ``path``.
 
     Files are capped at ``max_records_per_file`` rows so that a reader, which
     must parse each file whole because quoted values may hold line breaks,
     still gets many files to read in parallel.
     """
     (
-        trips.write.mode("overwrite")
+        trips.write.mode("errorifexists")
         .options(**_CSV_OPTIONS)
         .option("emptyValue", '""')
         .option("maxRecordsPerFile", max_records_per_file)

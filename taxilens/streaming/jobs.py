@@ -121,25 +121,6 @@ def start_each_batch(
     return _with_trigger(writer, trigger).start()
 
 
-def start_snapshots(
-    df: DataFrame,
-    output: str,
-    checkpoint: str,
-    derive: Callable[[DataFrame], DataFrame] | None = None,
-    trigger: str | None = None,
-) -> StreamingQuery:
-    """Keep a running aggregate in the checkpoint; replace the ``output`` table each trigger.
-
-    ``derive`` turns the complete running table into the published one (for
-    example the peak per group) after every trigger.
-    """
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        (derive(batch) if derive else batch).write.mode("overwrite").parquet(output)
-
-    return start_each_batch(df, publish, checkpoint, "complete", trigger)
-
-
 def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
@@ -177,6 +158,29 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(folder) if folder else None
 
 
+def start_snapshots(
+    df: DataFrame,
+    output: str,
+    checkpoint: str,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
+    trigger: str | None = None,
+) -> StreamingQuery:
+    """Keep a running aggregate in the checkpoint; publish the table after each trigger.
+
+    ``derive`` turns the complete running table into the published one (for
+    example the peak per group). Each trigger writes the full table to its
+    own batch folder under ``output`` (a replayed batch rewrites its folder),
+    the run keeps its two newest, and ``read_latest`` reads the newest.
+    """
+    versions = _Versions(output)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        (derive(batch) if derive else batch).write.mode("overwrite").parquet(_batch_folder(output, batch_id))
+        versions.wrote(batch.sparkSession, batch_id)
+
+    return start_each_batch(df, publish, checkpoint, "complete", trigger)
+
+
 # ---------------------------------------------------------------- decoding
 
 
@@ -481,6 +485,11 @@ def _run(spark: SparkSession, data_dir: str, job: str, start, files_per_trigger:
     return f"{folder}/output"
 
 
+def _snapshot(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    table = read_latest(spark, output)
+    return table if table is not None else spark.createDataFrame([], schema)
+
+
 def run_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line decoded into seq and the 11 typed trip fields."""
     return spark.read.parquet(_run(spark, data_dir, "stream_decode", start_decode))
@@ -498,41 +507,57 @@ def run_stream_long_group_trips(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_live_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running lines per pickup hour, restartable from the checkpoint."""
-    return spark.read.parquet(_run(spark, data_dir, "live_hourly_counts", start_hourly_counts))
+    return _snapshot(spark, _run(spark, data_dir, "live_hourly_counts", start_hourly_counts), "hour int, trips bigint")
 
 
 def run_stream_vendor_day_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running lines per day of year, vendor and hour."""
-    return spark.read.parquet(
-        _run(spark, data_dir, "stream_vendor_day_hour_counts", start_vendor_day_hour_counts)
+    return _snapshot(
+        spark,
+        _run(spark, data_dir, "stream_vendor_day_hour_counts", start_vendor_day_hour_counts),
+        "day_of_year int, vendor_id int, hour int, trips bigint",
     )
 
 
 def run_stream_vendor_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running lines per hour and vendor."""
-    return spark.read.parquet(_run(spark, data_dir, "stream_vendor_hour_counts", start_vendor_hour_counts))
+    return _snapshot(
+        spark, _run(spark, data_dir, "stream_vendor_hour_counts", start_vendor_hour_counts), "hour int, vendor_id int, trips bigint"
+    )
 
 
 def run_stream_daily_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running lines per day-long window of pickup time, late lines included."""
-    return spark.read.parquet(_run(spark, data_dir, "stream_daily_window_counts", start_daily_window_counts))
+    return _snapshot(
+        spark,
+        _run(spark, data_dir, "stream_daily_window_counts", start_daily_window_counts),
+        "window_start timestamp_ntz, window_end timestamp_ntz, trips bigint",
+    )
 
 
 def run_stream_clean_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running lines per hour over lines that pass the batch cleaning."""
-    return spark.read.parquet(_run(spark, data_dir, "stream_clean_hourly_counts", start_clean_hourly_counts))
+    return _snapshot(
+        spark, _run(spark, data_dir, "stream_clean_hourly_counts", start_clean_hourly_counts), "hour int, trips bigint"
+    )
 
 
 def run_stream_distinct_trips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running approximate distinct trip ids per pickup hour."""
-    return spark.read.parquet(
-        _run(spark, data_dir, "stream_distinct_trips_approx", start_distinct_trips_approx)
+    return _snapshot(
+        spark,
+        _run(spark, data_dir, "stream_distinct_trips_approx", start_distinct_trips_approx),
+        "hour int, distinct_ids bigint",
     )
 
 
 def run_stream_vendor_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busiest hour per vendor and day of year over the feed."""
-    return spark.read.parquet(_run(spark, data_dir, "stream_vendor_peak_hours", start_vendor_peak_hours))
+    return _snapshot(
+        spark,
+        _run(spark, data_dir, "stream_vendor_peak_hours", start_vendor_peak_hours),
+        "vendor_id int, day_of_year int, hour int, trips bigint",
+    )
 
 
 def run_stream_peak_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -554,7 +579,7 @@ def run_stream_lookup_request_counts(spark: SparkSession, data_dir: str) -> Data
             lines, requests, out, ck, requests_table=f"{out}_requests"
         ),
     )
-    return spark.read.parquet(output)
+    return _snapshot(spark, output, "request_id bigint, district int, trips bigint")
 
 
 def run_stream_top_pickup_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,8 +69,9 @@ def test_landing_replaces_and_prunes_partitions(spark, scratch):
     rows = [trip(id="jan", when=dt.datetime(2025, 1, 5, 3)), trip(id="mar", when=dt.datetime(2025, 3, 5, 3)), trip(id="none", when=None)]
     uri = f"{scratch}/landed"
     trips = trips_df(spark, rows)
-    landing.land_trips(trips, uri)
-    landing.land_trips(trips, uri)
+    first = landing.land_trips(trips, uri)
+    second = landing.land_trips(trips, uri)
+    assert first != second and landing.latest_version(spark, uri) == second
     back = landing.read_landed(spark, uri)
     assert sorted(r["id"] for r in back.collect()) == ["jan", "mar", "none"]
     assert back.columns == clean_trips(trips).columns

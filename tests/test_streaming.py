@@ -89,13 +89,13 @@ def test_running_counts_survive_restart(spark, scratch):
     _feed_files(spark, feed, [LINES[:3], LINES[3:half]])
     out, ck = f"{scratch}/out", f"{scratch}/ck"
     sj.await_completion(sj.start_hourly_counts(read_feed_stream(spark, feed, 1), out, ck))
-    first = {r["hour"]: r["trips"] for r in spark.read.parquet(out).collect()}
+    first = {r["hour"]: r["trips"] for r in sj.read_latest(spark, out).collect()}
     assert sum(first.values()) == half
     # More files arrive (a repeated line, a week-old line) while the job is stopped.
     old = "id10,1,2024-12-30 03:00:00,2024-12-30 03:10:00,1,-73.99,40.75,-73.95,40.78,N,600"
     _feed_files(spark, feed, [LINES[:3], LINES[3:half], LINES[half:], [(100, GOOD), (101, old)]])
     sj.await_completion(sj.start_hourly_counts(read_feed_stream(spark, feed, 1), out, ck))
-    final = {r["hour"]: r["trips"] for r in spark.read.parquet(out).collect()}
+    final = {r["hour"]: r["trips"] for r in sj.read_latest(spark, out).collect()}
     batch = {r["hour"]: r["trips"] for r in reports.hourly_counts(enrich(decode_trips(_lines(spark, LINES + [(100, GOOD), (101, old)])))).collect()}
     assert final == batch
     assert sum(final.values()) == len(LINES) + 2

@@ -116,3 +116,14 @@ def test_word_count_whitespace_rules(spark):
     )
     got = {r["word"]: r["occurrences"] for r in word_count(docs).collect()}
     assert got == {"Taxi": 1, "taxi": 1, "taxi,": 1, "cab": 4, "a b": 1, "a": 1}
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch, capsys):
+    from taxilens.__main__ import available_jobs, main
+
+    assert {"hourly_counts", "live_hourly_counts", "trip_landing"} <= set(available_jobs())
+    main(["list"])
+    assert "hourly_counts" in capsys.readouterr().out
+    out = f"{scratch}/hourly"
+    main(["run", "hourly_counts", "--tables", f"{data_root}/sf0.001", "--output", out])
+    assert spark.read.parquet(out).count() > 0

@@ -221,7 +221,7 @@ def run_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decoded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_trips(read_feed(spark, table_path(data_dir, "trip_feed")))
+    return decode_trips(read_feed(spark, table_path(data_dir, "trip_feed")), isolate=False)
 
 
 def run_feed_missing_trips(spark: SparkSession, data_dir: str) -> DataFrame:

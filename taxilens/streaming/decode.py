@@ -46,23 +46,31 @@ def decoded_fields(value: str | Column = "value") -> dict[str, Column]:
     }
 
 
-def decode_trips(lines: DataFrame, keep: tuple[str, ...] = ("seq",), reason: bool = False) -> DataFrame:
+def decode_trips(
+    lines: DataFrame, keep: tuple[str, ...] = ("seq",), reason: bool = False, isolate: bool = True
+) -> DataFrame:
     """One row per line with the ``keep`` columns and the 11 decoded trip fields.
 
     ``keep`` names columns of ``lines`` to carry along (those absent are
-    skipped, so a plain text stream with only ``value`` decodes too). With ``reason`` a ``reason`` column tells why a line is bad (null when
-    good); it shares the parsing work of the fields in the same projection.
+    skipped, so a plain text stream with only ``value`` decodes too). With
+    ``reason`` a ``reason`` column tells why a line is bad (null when good);
+    it shares the parsing work of the fields in the same projection.
 
     Fields are parsed in one projection, where generated code computes each
-    shared sub-expression once, and then passed through a one-row ``inline``
-    generator. Filters on decoded fields cannot be pushed below a generator,
-    so a later fence or threshold reads the parsed values instead of
-    re-parsing the line once per reference (a fivefold cost otherwise).
+    shared sub-expression once. With ``isolate`` the parsed row then passes
+    a one-row ``inline`` generator: filters on decoded fields cannot be
+    pushed below a generator, so a later fence, threshold or validity test
+    reads the parsed values instead of re-parsing the line once per
+    reference (tenfold slower otherwise). Jobs that only project or count
+    should pass ``isolate=False``: then Catalyst prunes the fields they never
+    use and parses only the rest.
     """
     columns = [F.col(k) for k in keep if k in lines.columns] + list(decoded_fields("value").values())
     if reason:
         columns.append(quarantine_reason("value").alias("reason"))
     parsed = lines.select(*columns)
+    if not isolate:
+        return parsed
     return parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
 
 

@@ -184,14 +184,18 @@ def start_snapshots(
 # ---------------------------------------------------------------- decoding
 
 
-def decoded(lines: DataFrame) -> DataFrame:
-    """seq and the 11 decoded trip fields of each line."""
-    return decode_trips(lines)
+def decoded(lines: DataFrame, filtered: bool = False) -> DataFrame:
+    """seq and the 11 decoded trip fields of each line.
+
+    ``filtered`` says that the caller filters on decoded fields, which then
+    are parsed once behind a generator boundary (see ``decode_trips``).
+    """
+    return decode_trips(lines, isolate=filtered)
 
 
-def enriched(lines: DataFrame) -> DataFrame:
+def enriched(lines: DataFrame, filtered: bool = False) -> DataFrame:
     """Decoded lines with unrounded distance_km, hour and day_of_year."""
-    return enrich(decode_trips(lines))
+    return enrich(decoded(lines, filtered))
 
 
 def start_decode(lines: DataFrame, output: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
@@ -207,7 +211,7 @@ def start_long_group_trips(
     lines: DataFrame, output: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
     """Live filter on unrounded distance; rows are appended as they arrive, never revised."""
-    rows = reports.long_group_trips(enriched(lines)).select(
+    rows = reports.long_group_trips(enriched(lines, filtered=True)).select(
         "seq", "id", "distance_km", "trip_duration", "passenger_count"
     )
     return start_append(rows, output, checkpoint, trigger=trigger)
@@ -249,7 +253,7 @@ def start_clean_hourly_counts(
 ) -> StreamingQuery:
     """Running trips per hour over lines that pass the batch cleaning."""
     return start_snapshots(
-        reports.hourly_counts(clean_trips(decoded(lines))), output, checkpoint, trigger=trigger
+        reports.hourly_counts(clean_trips(decoded(lines, filtered=True))), output, checkpoint, trigger=trigger
     )
 
 
@@ -356,7 +360,7 @@ def start_top_pickup_points(
     points) is written to the trigger's own folder under ``output``, and the
     run keeps only its two newest summaries.
     """
-    points = decoded(lines).where(pickup_is_known()).select(
+    points = decoded(lines, filtered=True).where(pickup_is_known()).select(
         "pickup_longitude", "pickup_latitude"
     )
     keys = ["pickup_longitude", "pickup_latitude"]

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark import StorageLevel
@@ -110,42 +109,52 @@ def pickup_kmeans(
     )
 
 
+def stationary_shares(flows: list[tuple[int, int, int]], tolerance: float = 1e-12, max_rounds: int = 10_000):
+    """Power iteration over (start, end, trips) flows: [(district, share)], districts ascending.
+
+    p(i, j) is the share of trips from i that end in j; a district nobody
+    leaves keeps its taxis. Shares start equal over the districts seen at
+    either end and are updated until no share moves more than ``tolerance``,
+    or for ``max_rounds`` rounds.
+    """
+    districts = sorted({s for s, _, _ in flows} | {e for _, e, _ in flows})
+    if not districts:
+        return []
+    index = {d: i for i, d in enumerate(districts)}
+    n = len(districts)
+    counts = np.zeros((n, n))
+    for s, e, c in flows:
+        counts[index[s], index[e]] += c
+    out = counts.sum(axis=1)
+    p = np.where(out[:, None] > 0, counts / np.where(out > 0, out, 1)[:, None], np.eye(n))
+    share = np.full(n, 1.0 / n)
+    for _ in range(max_rounds):
+        nxt = share @ p
+        done = np.max(np.abs(nxt - share)) <= tolerance
+        share = nxt
+        if done:
+            break
+    return [(int(d), float(v)) for d, v in zip(districts, share)]
+
+
 def district_flow_stationary(
     clean: DataFrame, tolerance: float = 1e-12, max_rounds: int = 10_000
 ) -> DataFrame:
     """Long-run share of taxis per district from start-to-end flows (power iteration).
 
-    The flows are counted by a distributed aggregate; their table has at
-    most 16 rows (4 x 4 districts), so the iteration runs in one small
-    pandas task over that table. A district nobody leaves keeps its taxis.
+    The flows are counted by a distributed aggregate (pre-aggregated in
+    every task). Their table has at most 16 rows, one per pair of the 4
+    districts, whatever the data volume, so it is collected and the
+    iteration over the 4 x 4 matrix runs on the driver.
     """
     flows = (
         clean.where(F.col("district_start").isNotNull() & F.col("district_end").isNotNull())
         .groupBy("district_start", "district_end")
         .agg(F.count(F.lit(1)).alias("trips"))
+        .collect()
     )
-
-    # Defined here, using only numpy and pandas, so that it is shipped to the
-    # Python workers by value and needs no installed copy of this package there.
-    def shares(pdf: pd.DataFrame) -> pd.DataFrame:
-        districts = sorted(set(pdf["district_start"]).union(pdf["district_end"]))
-        index = {d: i for i, d in enumerate(districts)}
-        n = len(districts)
-        counts = np.zeros((n, n))
-        for s, e, c in pdf[["district_start", "district_end", "trips"]].itertuples(index=False):
-            counts[index[s], index[e]] += c
-        out = counts.sum(axis=1)
-        p = np.where(out[:, None] > 0, counts / np.where(out > 0, out, 1)[:, None], np.eye(n))
-        share = np.full(n, 1.0 / n)
-        for _ in range(max_rounds):
-            nxt = share @ p
-            done = np.max(np.abs(nxt - share)) <= tolerance
-            share = nxt
-            if done:
-                break
-        return pd.DataFrame({"district": np.array(districts, dtype="int32"), "share": share})
-
-    return flows.groupBy(F.lit(0).alias("_all")).applyInPandas(shares, "district int, share double")
+    shares = stationary_shares([(r[0], r[1], r[2]) for r in flows], tolerance, max_rounds)
+    return clean.sparkSession.createDataFrame(shares, "district int, share double")
 
 
 # Trip durations used for training, in seconds.

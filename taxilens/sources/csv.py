@@ -50,11 +50,11 @@ def write_trips_csv(trips: DataFrame, path: str, max_records_per_file: int = 5_0
     )
 
 
-def _reader(spark: SparkSession):
+def _reader(spark: SparkSession, multi_line: bool = True):
     return (
         spark.read.options(**_CSV_OPTIONS)
         .option("emptyValue", _EMPTY_MARK)
-        .option("multiLine", "true")
+        .option("multiLine", "true" if multi_line else "false")
         .option("mode", "PERMISSIVE")
     )
 
@@ -69,9 +69,15 @@ def _restore_empty_strings(df: DataFrame) -> DataFrame:
     )
 
 
-def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read header CSV trips with the declared trip schema; never infers types."""
-    return _restore_empty_strings(_reader(spark).schema(TRIP_SCHEMA).csv(path))
+def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read header CSV trips with the declared trip schema; never infers types.
+
+    ``multi_line`` reads quoted values that hold line breaks, which makes
+    each file one task; for exports known to hold no line break inside a
+    value, ``multi_line=False`` lets Spark split large files across tasks
+    (carriage returns inside values still read back, as lines end at ``\\n``).
+    """
+    return _restore_empty_strings(_reader(spark, multi_line).schema(TRIP_SCHEMA).csv(path))
 
 
 def read_trips_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:

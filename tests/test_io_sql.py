@@ -127,3 +127,11 @@ def test_command_line_runs_a_job(spark, data_root, scratch, capsys):
     out = f"{scratch}/hourly"
     main(["run", "hourly_counts", "--tables", f"{data_root}/sf0.001", "--output", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_splittable_csv_read_keeps_carriage_returns(spark, scratch):
+    rows = [r for r in ODD if "\n" not in (r[0] or "") + (r[9] or "")]
+    original = trips_df(spark, rows)
+    path = f"{scratch}/csv"
+    write_trips_csv(original, path)
+    assert _multiset(read_trips_csv(spark, path, multi_line=False)) == _multiset(original)

@@ -263,6 +263,32 @@ def implausible_speed_trips(clean: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH
     )
 
 
+
+# Durations counted in the speed profile, in seconds: one minute to three hours.
+SPEED_MIN_SECONDS = 60
+SPEED_MAX_SECONDS = 10_800
+
+
+def hourly_speed_profile(clean: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH) -> DataFrame:
+    """Mean trip speed per start district and hour of day: a traffic profile.
+
+    Only trips with a duration of one minute to three hours and an implied
+    speed of at most ``max_kmh`` count. ``mean_kmh`` is total distance over
+    total time (so long trips weigh more than a mean of ratios would give
+    them), ``trips`` the number of trips counted. One partial + final
+    aggregate on at most 4 x 24 keys plus null hours.
+    """
+    d = F.col("trip_duration")
+    kept = clean.where(
+        d.between(SPEED_MIN_SECONDS, SPEED_MAX_SECONDS)
+        & (F.col("distance_km") * 3600.0 / d <= max_kmh)
+    )
+    return kept.groupBy("district_start", "hour").agg(
+        (F.sum("distance_km") * 3600.0 / F.sum(d)).alias("mean_kmh"),
+        F.count(F.lit(1)).alias("trips"),
+    )
+
+
 # ---------------------------------------------------------------- DuckDB reference SQL
 
 DAILY_DISTRICT_COUNTS_SQL = with_clean_sql(
@@ -350,3 +376,8 @@ DISTRICT_TRIP_SUMMARY_SQL = with_clean_sql(
     "FROM (SELECT district_start, avg(trip_duration) AS avg_duration_s, avg(trunc(distance_km)) AS avg_whole_km, "
     "avg(distance_km) AS avg_km, count(*) AS trips FROM clean GROUP BY district_start)"
 )
+HOURLY_SPEED_PROFILE_SQL = with_clean_sql(
+    "SELECT district_start, hour, sum(distance_km) * 3600.0 / sum(trip_duration) AS mean_kmh, count(*) AS trips "
+    "FROM clean WHERE trip_duration BETWEEN 60 AND 10800 AND distance_km * 3600.0 / trip_duration <= 100.0 "
+    "GROUP BY district_start, hour"
+)

@@ -138,6 +138,11 @@ def run_implausible_speed_trips(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.implausible_speed_trips(clean(spark, data_dir))
 
 
+def run_hourly_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trip speed per start district and hour of day."""
+    return reports.hourly_speed_profile(clean(spark, data_dir))
+
+
 def run_vendor_day_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Menu report 6: trips per day of year, vendor and hour."""
     return reports.vendor_day_hour_counts(clean(spark, data_dir))

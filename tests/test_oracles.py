@@ -26,6 +26,7 @@ CASES = {
     "hourly_counts": (jobs.run_hourly_counts, reports.HOURLY_COUNTS_SQL),
     "implausible_speed_trips": (jobs.run_implausible_speed_trips, reports.IMPLAUSIBLE_SPEED_TRIPS_SQL),
     "district_trip_summary": (jobs.run_district_trip_summary, reports.DISTRICT_TRIP_SUMMARY_SQL),
+    "hourly_speed_profile": (jobs.run_hourly_speed_profile, reports.HOURLY_SPEED_PROFILE_SQL),
     "vendor_day_hour_counts": (jobs.run_vendor_day_hour_counts, reports.VENDOR_DAY_HOUR_COUNTS_SQL),
     "vendor_hour_counts": (jobs.run_vendor_hour_counts, reports.VENDOR_HOUR_COUNTS_SQL),
     "vendor_peak_hours": (jobs.run_vendor_peak_hours, reports.VENDOR_PEAK_HOURS_SQL),

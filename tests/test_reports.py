@@ -209,3 +209,18 @@ def test_duration_audit_outcomes(spark):
     odd[2] = base
     got = {r["outcome"]: r["rows"] for r in quality.duration_audit(trips_df(spark, rows + [tuple(odd)])).collect()}
     assert got == {"missing": 1, "negative": 1, "zero": 1, "meter_left_running": 1, "disagrees_with_times": 1, "ok": 1}
+
+
+def test_speed_profile_weighs_by_time_and_skips_implausible(spark):
+    lat = 40.75
+    def km(d):
+        return d / 111.18957696
+    rows = [
+        trip(pickup=(-73.99, lat), dropoff=(-73.99, lat + km(10)), duration=3600, id="slow"),
+        trip(pickup=(-73.99, lat), dropoff=(-73.99, lat + km(10)), duration=1200, id="fast"),
+        trip(pickup=(-73.99, lat), dropoff=(-73.99, lat + km(10)), duration=30, id="too short"),
+        trip(pickup=(-73.99, lat), dropoff=(-73.99, lat + km(20)), duration=600, id="too fast"),
+    ]
+    got = reports.hourly_speed_profile(_clean(spark, rows)).collect()
+    assert len(got) == 1 and got[0]["trips"] == 2
+    assert abs(got[0]["mean_kmh"] - 20 * 3600 / 4800) < 1e-3

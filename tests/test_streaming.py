@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from taxilens.operators import reports
 from taxilens.schema import FEED_SCHEMA
@@ -182,3 +183,32 @@ def test_live_filter_uses_unrounded_distance(spark):
     decoded = decode_trips(_lines(spark, [(1, line)]))
     assert reports.long_group_trips(enrich(decoded)).count() == 0
     assert reports.long_group_trips(clean_trips(decoded)).count() == 1
+
+
+def _rows_for_restart():
+    line = "id{n},{v},2025-01-0{d} {h:02d}:05:00,2025-01-0{d} {h:02d}:15:00,2,-73.99,40.75,-73.95,40.78,N,600"
+    # Made-up feed lines for the test: repeated ids, two vendors, three days, several hours.
+    specs = [(n % 7, 1 + n % 2, 1 + n % 3, 6 + n % 4) for n in range(40)]
+    return [(i, line.format(n=n, v=v, d=d, h=h)) for i, (n, v, d, h) in enumerate(specs)]
+
+
+def test_distinct_ids_and_peaks_survive_restart(spark, scratch):
+    rows = _rows_for_restart()
+    feed = f"{scratch}/feed"
+    _feed_files(spark, feed, [rows[:15]])
+    runs = {
+        "distinct": (sj.start_distinct_trips_approx, f"{scratch}/d", f"{scratch}/d_ck"),
+        "peaks": (sj.start_vendor_peak_hours, f"{scratch}/p", f"{scratch}/p_ck"),
+    }
+    for start, out, ck in runs.values():
+        sj.await_completion(start(read_feed_stream(spark, feed, 1), out, ck))
+    _feed_files(spark, feed, [rows[:15], rows[15:30], rows[30:]])
+    for start, out, ck in runs.values():
+        sj.await_completion(start(read_feed_stream(spark, feed, 1), out, ck))
+    batch = enrich(decode_trips(_lines(spark, rows)))
+    exact = {r[0]: r[1] for r in batch.groupBy("hour").agg(F.countDistinct("id")).collect()}
+    got = {r["hour"]: r["distinct_ids"] for r in sj.read_latest(spark, runs["distinct"][1]).collect()}
+    assert got == exact
+    expected = {(r["vendor_id"], r["day_of_year"]): (r["hour"], r["trips"]) for r in reports.peak_hours(reports.vendor_day_hour_counts(batch)).collect()}
+    peaks = {(r["vendor_id"], r["day_of_year"]): (r["hour"], r["trips"]) for r in sj.read_latest(spark, runs["peaks"][1]).collect()}
+    assert peaks == expected

@@ -1,6 +1,6 @@
 """Demand reports over clean trips.
 
-The menu reports of the original batch job and their companions. All group
+The eight menu reports of the trip export and their companions. All group
 counts are partial + final hash aggregates: each task pre-aggregates before
 the shuffle, so a hot key (the airport taxi rank holds about a tenth of all
 trips) costs one row per task, and the group key spaces are small
@@ -40,7 +40,7 @@ def district_avg_distance(clean: DataFrame) -> DataFrame:
     """Mean distance per start district: over whole kilometres, and exactly.
 
     avg_whole_km truncates each distance toward zero before averaging (the
-    integer mean of the original job); avg_km is the plain mean.
+    whole-kilometre integer mean); avg_km is the plain mean.
     """
     return clean.groupBy("district_start").agg(
         F.avg(F.col("distance_km").cast("long")).alias("avg_whole_km"),

@@ -3,7 +3,7 @@
 Writing quotes values holding separators, quotes or line breaks; strings keep surrounding spaces, carriage
 returns and line breaks, and an empty string stays distinct from null.
 Reading uses the declared schema (no inference pass) unless asked to infer
-the types from the data as the original batch job did.
+the types from the data.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Run any taxilens job by name over a folder of tables.
 
-    spark-submit -m taxilens list
-    spark-submit -m taxilens run hourly_counts --tables s3://bucket/tables --output s3://bucket/out/hourly
+    python -m taxilens list
+    python -m taxilens run hourly_counts --tables s3://bucket/tables --output s3://bucket/out/hourly
 
 Batch jobs and streaming jobs (run over the feed table until it is consumed)
 are available under the names of their ``run_*`` functions. The result is

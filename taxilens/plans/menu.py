@@ -13,7 +13,7 @@ Reports, by number:
 
 Run from the command line, for example::
 
-    spark-submit -m taxilens.plans.menu --trips s3://bucket/trips.parquet --report 5 \\
+    python -m taxilens.plans.menu --trips s3://bucket/trips.parquet --report 5 \\
         --lon -73.99 --lat 40.75 --hour 18 --output s3://bucket/report5
 """
 

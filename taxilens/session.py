@@ -38,6 +38,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its Hadoop-compatible file system."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names a single file on any Hadoop-compatible file system."""
     p, fs = _hadoop_path(spark, path)

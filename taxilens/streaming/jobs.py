@@ -25,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,8 +35,8 @@ from taxilens.operators import reports
 from taxilens.operators.cleaning import FENCE_SQL, clean_trips
 from taxilens.operators.lookups import answer_requests, distinct_requests
 from taxilens.operators.sketches import approx_distinct, merge_heavy_hitters
-from taxilens.schema import TRIP_COLUMNS
-from taxilens.session import list_children, remove_folder, run_folder
+from taxilens.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from taxilens.session import exists, list_children, remove_folder, run_folder
 from taxilens.sources.feed import read_feed_stream
 from taxilens.sources.tables import read_requests, table_path
 from taxilens.streaming.decode import (
@@ -152,6 +153,24 @@ class _Versions:
             remove_folder(spark, _batch_folder(self.root, self.written.pop(0)))
 
 
+_TRIP_FIELDS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRIP_SCHEMA.fields)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one when no micro-batch ever wrote data there.
+
+    A sink's folder can exist holding only its commit log; Spark then finds
+    no file to take a schema from.
+    """
+    if exists(spark, path):
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException as error:
+            if "infer schema" not in str(error).lower():
+                raise
+    return spark.createDataFrame([], schema)
+
+
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     """The table written by the newest micro-batch under ``root``, if any."""
     folder = _latest_batch(spark, root)
@@ -464,8 +483,8 @@ def start_quarantine(lines: DataFrame, output: str, checkpoint: str, trigger: st
 
 def read_quarantine(spark: SparkSession, output: str, part: str = "quarantine") -> DataFrame:
     """Lines set aside (``part='quarantine'``) or good decoded trips (``part='trips'``)."""
-    df = spark.read.parquet(f"{output}/{part}")
-    return df.drop("batch_id")
+    schema = "seq bigint, value string, reason string" if part == "quarantine" else f"seq bigint, {_TRIP_FIELDS}"
+    return _read_or_empty(spark, f"{output}/{part}", schema).drop("batch_id")
 
 
 def start_feed_landing(lines: DataFrame, output: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
@@ -476,7 +495,8 @@ def start_feed_landing(lines: DataFrame, output: str, checkpoint: str, trigger:
 
 
 def read_landed_feed(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("seq", *TRIP_COLUMNS)
+    """The landed good feed lines: seq and the 11 trip fields."""
+    return _read_or_empty(spark, output, f"seq bigint, {_TRIP_FIELDS}").select("seq", *TRIP_COLUMNS)
 
 
 # ---------------------------------------------------------------- runners over a table folder
@@ -496,17 +516,25 @@ def _snapshot(spark: SparkSession, output: str, schema: str) -> DataFrame:
 
 def run_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line decoded into seq and the 11 typed trip fields."""
-    return spark.read.parquet(_run(spark, data_dir, "stream_decode", start_decode))
+    return _read_or_empty(spark, _run(spark, data_dir, "stream_decode", start_decode), f"seq bigint, {_TRIP_FIELDS}")
 
 
 def run_stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every decoded line with unrounded distance, hour and day of year."""
-    return spark.read.parquet(_run(spark, data_dir, "stream_enrich", start_enrich))
+    return _read_or_empty(
+        spark,
+        _run(spark, data_dir, "stream_enrich", start_enrich),
+        "seq bigint, id string, distance_km double, hour int, day_of_year int",
+    )
 
 
 def run_stream_long_group_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live filter: lines of at least 1 km and 10 minutes with three or more passengers."""
-    return spark.read.parquet(_run(spark, data_dir, "stream_long_group_trips", start_long_group_trips))
+    return _read_or_empty(
+        spark,
+        _run(spark, data_dir, "stream_long_group_trips", start_long_group_trips),
+        "seq bigint, id string, distance_km double, trip_duration int, passenger_count int",
+    )
 
 
 def run_live_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,3 +212,16 @@ def test_distinct_ids_and_peaks_survive_restart(spark, scratch):
     expected = {(r["vendor_id"], r["day_of_year"]): (r["hour"], r["trips"]) for r in reports.peak_hours(reports.vendor_day_hour_counts(batch)).collect()}
     peaks = {(r["vendor_id"], r["day_of_year"]): (r["hour"], r["trips"]) for r in sj.read_latest(spark, runs["peaks"][1]).collect()}
     assert peaks == expected
+
+
+def test_jobs_over_an_empty_feed_give_empty_tables(spark, scratch):
+    feed = f"{scratch}/feed"
+    os.makedirs(feed)
+    out = f"{scratch}/out"
+    for i, start in enumerate((sj.start_decode, sj.start_quarantine, sj.start_feed_landing, sj.start_hourly_counts)):
+        sj.await_completion(start(read_feed_stream(spark, feed), f"{out}{i}", f"{scratch}/ck{i}"))
+    assert sj._read_or_empty(spark, f"{out}0", "seq bigint").count() == 0
+    assert sj.read_quarantine(spark, f"{out}1").columns == ["seq", "value", "reason"]
+    assert sj.read_quarantine(spark, f"{out}1").count() == 0
+    assert sj.read_landed_feed(spark, f"{out}2").count() == 0
+    assert sj.read_latest(spark, f"{out}3") is None

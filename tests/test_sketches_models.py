@@ -211,3 +211,15 @@ def test_forecast_beats_previous_day_on_held_out_days(spark, data_root):
             model_err += abs(forecast.get((d, h), 0.0) - truth)
             naive_err += abs(actual.get((target - dt.timedelta(days=1), d, h), 0) - truth)
     assert model_err < naive_err
+
+
+def test_stationary_shares_edge_cases():
+    assert models.stationary_shares([]) == []
+    # A two-district cycle never settles: equal shares stay equal.
+    assert models.stationary_shares([(1, 2, 5), (2, 1, 5)]) == [(1, 0.5), (2, 0.5)]
+    # District 3 only receives taxis, so in the long run it holds them all.
+    shares = dict(models.stationary_shares([(1, 3, 1), (2, 3, 4), (1, 2, 1)]))
+    assert shares[3] == pytest.approx(1.0) and shares[1] == pytest.approx(0.0) and shares[2] == pytest.approx(0.0)
+    # Rounds are capped.
+    capped = dict(models.stationary_shares([(1, 2, 1), (2, 2, 1), (2, 1, 1)], max_rounds=1))
+    assert capped == {1: pytest.approx(0.25), 2: pytest.approx(0.75)}

@@ -224,3 +224,17 @@ def test_speed_profile_weighs_by_time_and_skips_implausible(spark):
     got = reports.hourly_speed_profile(_clean(spark, rows)).collect()
     assert len(got) == 1 and got[0]["trips"] == 2
     assert abs(got[0]["mean_kmh"] - 20 * 3600 / 4800) < 1e-3
+
+
+def test_salted_lookup_listing_equals_broadcast_listing(spark, data_root):
+    from taxilens.plans import jobs
+    from taxilens.sources.tables import read_requests, table_path
+
+    folder = f"{data_root}/sf0.001"
+    clean = jobs.clean(spark, folder)
+    requests = read_requests(spark, table_path(folder, "lookup_requests"))
+    broadcast = lookups.lookup_request_trips(requests, clean)
+    salted = lookups.lookup_request_trips(requests, clean, broadcast_limit=0, salt_buckets=7)
+    assert "BroadcastHashJoin" not in salted._jdf.queryExecution().executedPlan().toString()
+    rows = sorted((tuple(r) for r in broadcast.collect()), key=repr)
+    assert rows and rows == sorted((tuple(r) for r in salted.collect()), key=repr)

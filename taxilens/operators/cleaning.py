@@ -94,10 +94,6 @@ def cleaning_audit(trips: DataFrame, box: BoundingBox = NYC) -> DataFrame:
     return counts.unpivot([], list(AUDIT_OUTCOMES), "outcome", "rows")
 
 
-def trip_columns(df: DataFrame) -> DataFrame:
-    """Only the 11 trip columns, in export order."""
-    return df.select(*TRIP_COLUMNS)
-
 
 # ---------------------------------------------------------------- DuckDB reference SQL
 # Reference answers in DuckDB's dialect over a view ``taxi_trips``, used by the

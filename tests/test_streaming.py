@@ -225,3 +225,12 @@ def test_jobs_over_an_empty_feed_give_empty_tables(spark, scratch):
     assert sj.read_quarantine(spark, f"{out}1").count() == 0
     assert sj.read_landed_feed(spark, f"{out}2").count() == 0
     assert sj.read_latest(spark, f"{out}3") is None
+
+
+def test_generic_sink_appends_decoded_lines(spark, scratch):
+    feed = f"{scratch}/feed"
+    _feed_files(spark, feed, [LINES[:4], LINES[4:]])
+    out = f"{scratch}/out"
+    query = sj.start_sink(decode_trips(read_feed_stream(spark, feed, 1)), "append", "parquet", f"{scratch}/ck", path=out)
+    sj.await_completion(query)
+    assert spark.read.parquet(out).count() == len(LINES)

@@ -59,6 +59,6 @@ def packed_encoder(tokenizer_json: str) -> PackedEncoder:
     return PackedEncoder(tokenizer_json)
 
 
-def crc32_of_ids(packed: bytes, dtype: np.dtype) -> int:
+def crc32_of_ids(ids: np.ndarray) -> int:
     """Unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
-    return zlib.crc32(np.frombuffer(packed, dtype).astype("<u4").tobytes())
+    return zlib.crc32(ids.astype("<u4").tobytes())

@@ -163,7 +163,7 @@ def replace_entities(docs: DataFrame, secret: str, id_col: str = "doc_id", text_
             yield pa.RecordBatch.from_arrays([batch.column(0), texts, entities], ["doc_id", "text", "entities"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    fields = T.StructType().add("kind", "string").add("start", "int").add("end", "int").add("surrogate", "string")
+    fields = T.StructType().add("kind", "string").add("start", "integer").add("end", "integer").add("surrogate", "string")
     schema = T.StructType([rows.schema["doc_id"]]).add("text", "string").add("entities", T.ArrayType(fields))
     return rows.mapInArrow(replaced, schema).select("doc_id", "text", F.size("entities").alias("n_entities"), "entities")
 

@@ -122,7 +122,9 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = TEXT_RULES, id_col:
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = TEXT_RULES, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text passes the base rules and ``rules``, columns unchanged."""
-    return measured(docs, text_col).where(~too_short_or_repetitive() & passes(rules)).select("doc.*")
+    kept = ~too_short_or_repetitive() & passes(rules)
+    # The row number keeps the optimizer from moving the filter below the measures, where each would be computed anew.
+    return measured(docs, text_col).withColumn("row", F.monotonically_increasing_id()).where((F.col("row") >= 0) & kept).select("doc.*")
 
 
 def run_quality_rules(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,6 +26,8 @@ from taxilens.session import run_folder
 
 #: Dimensions of the projected vectors and bits kept of each: together they must fit a signed 64-bit key.
 DIMENSIONS, BITS = 4, 15
+#: Documents whose token vectors are in memory at once.
+AT_ONCE = 256
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -72,9 +74,7 @@ def encode_with_keys(docs: DataFrame, tokenizer_json: str, end_id: int, id_col:
         encoder = packed_encoder(tokenizer_json)
         end = np.array([end_id], encoder.dtype).tobytes()
         vectors = projection(max(encoder.tokenizer.get_vocab_size(), end_id + 1))
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(at, AT_ONCE) for b in batches for at in range(0, b.num_rows, AT_ONCE)):
             packed = [ids + end for ids in encoder.encode(batch.column(2).to_pylist())]
             documents = [np.frombuffer(ids, encoder.dtype) for ids in packed]
             columns = [

@@ -3,11 +3,11 @@
 Cleaning runs once at landing; the reports then read Parquet with column
 pruning, pushed filters and partition pruning on ``month``.
 
-Each landing run writes a new version folder under the table location and
-nothing is deleted: readers take the newest version whose write finished
-(Spark's ``_SUCCESS`` marker), so a re-run replaces the table as read, never
-adds duplicates, and a reader never sees a half-written version. Older
-versions stay until their owner removes them.
+The table at a location is one visible folder beside hidden ones (their names
+begin with an underscore, which Spark's readers skip). A landing run writes a
+hidden folder, then hides the table before it and shows its own, so any Parquet
+reader pointed at the location finds each trip once, and never half a table.
+Nothing is deleted: hidden tables stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from taxilens.operators.cleaning import CLEAN_TRIPS_SQL, clean_trips, with_clean_sql
 from taxilens.operators.reports import hourly_counts
 from taxilens.schema import CLEAN_COLUMNS, TRIP_SCHEMA
-from taxilens.session import is_file, list_children
+from taxilens.session import is_file, list_children, rename_folder
 
 CLEAN_SCHEMA = T.StructType(
     list(TRIP_SCHEMA.fields)
@@ -33,31 +33,37 @@ CLEAN_SCHEMA = T.StructType(
 )
 
 
-_VERSION = "version="
+_TABLE = "table-"
 
 
 def land_trips(trips: DataFrame, uri: str) -> str:
-    """Clean ``trips`` and land them under ``uri`` as a new month-partitioned version.
+    """Clean ``trips`` and land them at ``uri``, partitioned by month, in place of the table before.
 
-    Returns the version folder written. Clean rows with a null pickup time
-    land in the null-month partition.
+    Returns the folder written. Clean rows with a null pickup time land in
+    the null-month partition.
     """
-    version = f"{uri.rstrip('/')}/{_VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    clean_trips(trips).write.mode("errorifexists").partitionBy("month").parquet(version)
-    return version
+    spark, root = trips.sparkSession, uri.rstrip("/")
+    name = f"{_TABLE}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    clean_trips(trips).write.mode("errorifexists").partitionBy("month").parquet(f"{root}/_{name}")
+    for old in list_children(spark, root):
+        if old.startswith(_TABLE):
+            rename_folder(spark, f"{root}/{old}", f"{root}/_{old}")
+    rename_folder(spark, f"{root}/_{name}", f"{root}/{name}")
+    return f"{root}/{name}"
 
 
 def latest_version(spark: SparkSession, uri: str) -> str:
-    """The newest completely written version folder of the landed table at ``uri``."""
+    """The newest completely written table at ``uri``, also while a run is changing over."""
     root = uri.rstrip("/")
-    for name in sorted((n for n in list_children(spark, root) if n.startswith(_VERSION)), reverse=True):
+    tables = [n for n in list_children(spark, root) if n.lstrip("_").startswith(_TABLE)]
+    for name in sorted(tables, key=lambda n: n.lstrip("_"), reverse=True):
         if is_file(spark, f"{root}/{name}/_SUCCESS"):
             return f"{root}/{name}"
-    raise FileNotFoundError(f"no landed version under {uri}")
+    raise FileNotFoundError(f"no landed table under {uri}")
 
 
 def read_landed(spark: SparkSession, uri: str) -> DataFrame:
-    """The landed clean-trip table (its newest version), columns in clean-trip order."""
+    """The landed clean-trip table , columns in clean-trip order."""
     return spark.read.schema(CLEAN_SCHEMA).parquet(latest_version(spark, uri)).select(*CLEAN_COLUMNS)
 
 

@@ -69,6 +69,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
+def rename_folder(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move folder ``path`` to ``new_path``, which must not exist yet."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.rename(p, _hadoop_path(spark, new_path)[0]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete folder ``path``; callers pass only folders they wrote in the same run."""
     p, fs = _hadoop_path(spark, path)

@@ -8,16 +8,14 @@ the types from the data.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxilens.schema import TRIP_SCHEMA
 
-# Quoted empty fields are read as this marker, then turned back into empty strings;
-# an unquoted empty field is null.
-_EMPTY_MARK = "\u0000"
-
 # Microsecond layout for timestamps without time zone.
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -50,19 +48,27 @@ def write_trips_csv(trips: DataFrame, path: str, max_records_per_file: int = 5_0
     )
 
 
-def _reader(spark: SparkSession, multi_line: bool = True):
+def _empty_mark() -> str:
+    """What quoted empty fields are read as, before they turn back into empty strings.
+
+    An unquoted empty field is null. The mark is new for each read, so no value in the data equals it.
+    """
+    return f"empty-{uuid.uuid4().hex}"
+
+
+def _reader(spark: SparkSession, empty_mark: str, multi_line: bool = True):
     return (
         spark.read.options(**_CSV_OPTIONS)
-        .option("emptyValue", _EMPTY_MARK)
+        .option("emptyValue", empty_mark)
         .option("multiLine", "true" if multi_line else "false")
         .option("mode", "PERMISSIVE")
     )
 
 
-def _restore_empty_strings(df: DataFrame) -> DataFrame:
+def _restore_empty_strings(df: DataFrame, empty_mark: str) -> DataFrame:
     return df.withColumns(
         {
-            f.name: F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name))
+            f.name: F.when(F.col(f.name) == F.lit(empty_mark), F.lit("")).otherwise(F.col(f.name))
             for f in df.schema.fields
             if isinstance(f.dataType, T.StringType)
         }
@@ -77,7 +83,8 @@ def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = True) -> D
     value, ``multi_line=False`` lets Spark split large files across tasks
     (carriage returns inside values still read back, as lines end at ``\\n``).
     """
-    return _restore_empty_strings(_reader(spark, multi_line).schema(TRIP_SCHEMA).csv(path))
+    mark = _empty_mark()
+    return _restore_empty_strings(_reader(spark, mark, multi_line).schema(TRIP_SCHEMA).csv(path), mark)
 
 
 def read_trips_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
@@ -87,8 +94,9 @@ def read_trips_csv_inferred(spark: SparkSession, path: str, sampling_ratio: floa
     Inferred timestamps are session-zoned; they are re-read as wall-clock
     TIMESTAMP_NTZ, so calendar parts never shift with the session time zone.
     """
+    mark = _empty_mark()
     inferred = (
-        _reader(spark)
+        _reader(spark, mark)
         .option("inferSchema", "true")
         .option("samplingRatio", sampling_ratio)
         .csv(path)
@@ -100,4 +108,4 @@ def read_trips_csv_inferred(spark: SparkSession, path: str, sampling_ratio: floa
         else f
         for f in inferred.fields
     ]
-    return _restore_empty_strings(_reader(spark).schema(T.StructType(fields)).csv(path))
+    return _restore_empty_strings(_reader(spark, mark).schema(T.StructType(fields)).csv(path), mark)

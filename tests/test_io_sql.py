@@ -38,7 +38,7 @@ def _multiset(df):
 
 
 def test_csv_round_trip_is_lossless(spark, scratch):
-    original = trips_df(spark, ODD + ODD[:2])
+    original = trips_df(spark, ODD + ODD[:2] + [trip(id="\u0000"), trip(id="", flag="\u0000")])
     path = f"{scratch}/csv"
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
@@ -52,6 +52,17 @@ def test_csv_round_trip_is_lossless(spark, scratch):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+def test_large_csv_file_is_read_by_several_tasks(spark, scratch):
+    write_trips_csv(trips_df(spark, [trip(id=str(i)) for i in range(3000)]).coalesce(1), f"{scratch}/csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+        split = read_trips_csv(spark, f"{scratch}/csv", multi_line=False)
+        assert split.rdd.getNumPartitions() > 2 and split.select("id").distinct().count() == 3000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_inferred_csv_keeps_wall_clock_times(spark, scratch):
     path = f"{scratch}/csv"
     write_trips_csv(trips_df(spark, [trip(id="a", when=dt.datetime(2024, 3, 10, 2, 30))]), path)
@@ -72,6 +83,8 @@ def test_landing_replaces_and_prunes_partitions(spark, scratch):
     first = landing.land_trips(trips, uri)
     second = landing.land_trips(trips, uri)
     assert first != second and landing.latest_version(spark, uri) == second
+    plain = spark.read.parquet(uri)
+    assert sorted(r["id"] for r in plain.collect()) == ["jan", "mar", "none"] and set(plain.columns) == set(clean_trips(trips).columns)
     back = landing.read_landed(spark, uri)
     assert sorted(r["id"] for r in back.collect()) == ["jan", "mar", "none"]
     assert back.columns == clean_trips(trips).columns

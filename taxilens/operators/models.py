@@ -53,10 +53,11 @@ def pickup_kmeans(
 
     Identical points are first counted once (the taxi rank alone holds a
     tenth of all trips), and the weighted points are persisted. Each round is
-    one aggregate pass that assigns every point to its nearest centre, sums
-    the new centres and counts the points whose assignment differs from the
-    previous round. Iteration stops when no assignment changes, or after
-    ``max_rounds``. A centre without points stays where it is.
+    one aggregate pass that assigns every point to its nearest centre and sums
+    the new centres. Iteration stops when no assignment changes, or after
+    ``max_rounds``; that is only looked at, in a pass of its own, when all
+    clusters are as large as in the round before, as otherwise some point has
+    moved. A centre without points stays where it is.
     """
     spark = clean.sparkSession
     points = (
@@ -68,36 +69,30 @@ def pickup_kmeans(
     k = len(centres)
     current = [tuple(map(float, c)) for c in centres]
     previous = None
-    stats = {}
+    stats, sizes = {}, None
     try:
         for _ in range(max_rounds):
-            assign = _nearest(current, x, y)
-            changed = (
-                F.lit(1) if previous is None else (assign != _nearest(previous, x, y)).cast("int")
-            )
             rows = (
-                points.select(assign.alias("c"), x, y, "w", changed.alias("ch"))
+                points.select(_nearest(current, x, y).alias("c"), x, y, "w")
                 .groupBy("c")
                 .agg(
                     F.sum(F.col(x) * F.col("w")).alias("sx"),
                     F.sum(F.col(y) * F.col("w")).alias("sy"),
                     F.sum("w").alias("n"),
-                    F.sum(F.col("ch") * F.col("w")).alias("moved"),
                 )
                 .collect()
             )
             stats = {r["c"]: r for r in rows}
-            moved = sum(r["moved"] for r in rows)
-            updated = [
+            before, sizes = sizes, {r["c"]: r["n"] for r in rows}
+            settled = sizes == before and points.where(_nearest(current, x, y) != _nearest(previous, x, y)).isEmpty()
+            previous, current = current, [
                 (stats[i + 1]["sx"] / stats[i + 1]["n"], stats[i + 1]["sy"] / stats[i + 1]["n"])
                 if i + 1 in stats and stats[i + 1]["n"] > 0
                 else current[i]
                 for i in range(k)
             ]
-            if previous is not None and moved == 0:
-                current = updated
+            if settled:
                 break
-            previous, current = current, updated
     finally:
         points.unpersist()
     result = [
@@ -160,6 +155,10 @@ def district_flow_stationary(
 # Trip durations used for training, in seconds.
 MIN_TRAIN_SECONDS = 60
 MAX_TRAIN_SECONDS = 10_800
+# Predicted where no trip can be learned from.
+UNTRAINED_SECONDS = 600.0
+# A date belongs to the history when it has this share of a usual day's trips.
+USUAL_SHARE = 0.1
 
 
 def duration_features(clean: DataFrame) -> DataFrame:
@@ -185,14 +184,15 @@ def duration_features(clean: DataFrame) -> DataFrame:
     return clean.withColumns(cols)
 
 
-def trip_duration_model(clean: DataFrame, max_seconds: float = 86_400.0) -> DataFrame:
+def trip_duration_model(clean: DataFrame) -> DataFrame:
     """Fit ln(duration) on pickup-time and geometry features; score every clean trip.
 
     A linear model on log duration, fitted with Spark ML's normal-equation
     solver: one distributed pass gathers the feature cross-products, the
     bounded coefficient vector is solved on the driver, and scoring is a
-    plain projection. Predictions are exp(fitted log), clamped to [1 s,
-    ``max_seconds``], so they are positive and finite for every row.
+    plain projection. Predictions are exp(fitted log): positive, and finite as
+    all features are bounded by the city box. Without any trip to learn from,
+    every prediction is ``UNTRAINED_SECONDS``.
     """
     featured = duration_features(clean)
     names = [c for c in featured.columns if c.startswith("f_")]
@@ -201,19 +201,19 @@ def trip_duration_model(clean: DataFrame, max_seconds: float = 86_400.0) -> Data
     train = featured.where(F.col("trip_duration").between(MIN_TRAIN_SECONDS, MAX_TRAIN_SECONDS)).select(
         vector, F.log(F.col("trip_duration").cast("double")).alias("label")
     )
+    if train.isEmpty():
+        return clean.select("id", F.lit(UNTRAINED_SECONDS).alias("predicted_s"))
     model = LinearRegression(solver="normal", regParam=1e-6, elasticNetParam=0.0).fit(train)
     scored = model.transform(featured.select("id", vector))
-    predicted = F.least(
-        F.greatest(F.exp(F.col("prediction")), F.lit(1.0)), F.lit(max_seconds)
-    )
-    return scored.select("id", predicted.alias("predicted_s"))
+    return scored.select("id", F.exp("prediction").alias("predicted_s"))
 
 
 def hourly_demand_forecast(clean: DataFrame, weeks: int = 4, target: dt.date | None = None) -> DataFrame:
     """Forecast trips per start district and hour for one day.
 
-    ``target`` defaults to the day after the history ends; only trips before
-    it are used. For each (district, hour) seen in the last ``weeks`` weeks:
+    ``target`` defaults to the day after the history ends: the last date with a
+    usual number of trips, so that a few misdated trips do not count. Only trips
+    before the target are used. For each (district, hour) seen in the last ``weeks`` weeks:
     the mean of the same weekday over those weeks, blended half and half
     with the mean of the last seven days. Days without trips count as zero
     in both means, and they need no rows: the sums are divided by the number
@@ -224,7 +224,10 @@ def hourly_demand_forecast(clean: DataFrame, weeks: int = 4, target: dt.date | N
     spark = clean.sparkSession
     schema = "forecast_date date, district_start int, hour int, forecast_trips double"
     if target is None:
-        last = dated.agg(F.max("pickup_date").alias("d")).first()["d"]
+        dates = dated.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("n"))
+        # The mean over trips, not dates, of their date's trips: strays hardly weigh in it.
+        usual = dates.agg(F.try_divide(F.sum(F.col("n") * F.col("n")), F.sum("n"))).first()[0] or 0.0
+        last = dates.where(F.col("n") >= USUAL_SHARE * usual).agg(F.max("pickup_date").alias("d")).first()["d"]
         if last is None:
             return spark.createDataFrame([], schema)
         target = last + dt.timedelta(days=1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +15,15 @@ from taxilens.streaming.decode import DECODED_FEED_SQL, ENRICHED_FEED_SQL
 def duplicate_trip_report(trips: DataFrame) -> DataFrame:
     """Trip ids exported more than once: copies, and how many distinct versions.
 
-    First a partial + final aggregate over all 11 columns collapses exact
-    repeats (Spark groups null with null and NaN with NaN); then a second
-    aggregate per id, again pre-aggregated in each task, counts copies and
-    versions. A hot id is thus never gathered raw into one task.
+    A row travels as its id and a fingerprint: two 64-bit hashes of all 11
+    columns and a mask of the null ones. A first aggregate collapses exact
+    repeats, a second one per id counts copies and versions; both pre-aggregate
+    in each task, so a hot id is never gathered raw into one.
     """
-    versions = trips.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    nulls = reduce(lambda mask, c: mask * 2 + F.col(c).isNull().cast("int"), TRIP_COLUMNS, F.lit(0))
+    prints = F.xxhash64(*TRIP_COLUMNS), F.xxhash64(F.lit("second"), *TRIP_COLUMNS), nulls
+    rows = trips.select("id", *(p.alias(f"_print{i}") for i, p in enumerate(prints)))
+    versions = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy("id")
         .agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("versions"))

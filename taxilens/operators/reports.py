@@ -281,7 +281,7 @@ def hourly_speed_profile(clean: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH) -
     d = F.col("trip_duration")
     kept = clean.where(
         d.between(SPEED_MIN_SECONDS, SPEED_MAX_SECONDS)
-        & (F.col("distance_km") * 3600.0 / d <= max_kmh)
+        & (F.try_divide(F.col("distance_km") * 3600.0, d) <= max_kmh)
     )
     return kept.groupBy("district_start", "hour").agg(
         (F.sum("distance_km") * 3600.0 / F.sum(d)).alias("mean_kmh"),

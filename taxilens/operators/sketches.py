@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.functions.calendar import pickup_date
+from taxilens.operators.cleaning import clean_trips
 
 # log2 of HLL sketch buckets: about 0.8 percent standard error, 16 KB per group.
 HLL_LG_K = 14
@@ -18,8 +19,11 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(c: str | Column, lg_k: int = HLL_LG_K) -> Column:
-    """HyperLogLog estimate of distinct values; small groups are counted exactly."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+    """HyperLogLog estimate of distinct texts; small groups are counted exactly.
+
+    The sketch skips empty strings, so every value goes in behind a fixed character.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), c), lg_k))
 
 
 def daily_distinct_trips_approx(trips: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -45,9 +49,15 @@ def district_duration_quantiles(clean: DataFrame, accuracy: int = QUANTILE_ACCUR
     )
 
 
-def trip_sample(clean: DataFrame, fraction: float = 0.01, seed: int = 20250101) -> DataFrame:
-    """Bernoulli sample: each row kept independently with ``fraction``; a seed repeats it."""
-    return clean.sample(withReplacement=False, fraction=fraction, seed=seed)
+def trip_sample(trips: DataFrame, fraction: float = 0.01, seed: int = 20250101) -> DataFrame:
+    """Clean trips of a Bernoulli sample: each exported row is kept independently with ``fraction``.
+
+    ``trips`` must be a Parquet table as read. A row is drawn by a hash of the
+    seed, its file's name and its place in the file, so a seed gives the same
+    rows again however the files are split over tasks.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 32))
+    return clean_trips(trips.where(draw < int(fraction * (1 << 32))))
 
 
 def merge_heavy_hitters(

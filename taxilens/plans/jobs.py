@@ -251,7 +251,7 @@ def run_district_duration_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 def run_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible one-percent sample of the clean trips."""
-    return sketches.trip_sample(clean(spark, data_dir), 0.01)
+    return sketches.trip_sample(trips(spark, data_dir), 0.01)
 
 
 def run_pickup_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,10 +286,11 @@ def run_trip_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_landed(spark, uri)
 
 
-def run_month_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the clean trips, then count March trips per hour from the March partition only."""
-    uri = f"{run_folder(spark, 'month_hourly_counts')}/trips"
-    landing.land_trips(trips(spark, data_dir), uri)
+def run_month_hourly_counts(spark: SparkSession, data_dir: str, landed: str | None = None) -> DataFrame:
+    """March trips per hour, from the March partition of the table at ``landed``, or of one landed now."""
+    uri = landed or f"{run_folder(spark, 'month_hourly_counts')}/trips"
+    if not landed:
+        landing.land_trips(trips(spark, data_dir), uri)
     return landing.month_hourly_counts(spark, uri, 3)
 
 

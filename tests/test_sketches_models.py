@@ -1,5 +1,6 @@
 """Sketches against exact answers, and models against brute-force versions or quality laws."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -51,10 +52,14 @@ def test_quantiles_within_rank_bound(spark, sample_dir):
 
 
 def test_sample_is_reproducible_and_sized(spark, sample_dir):
-    clean = jobs.clean(spark, sample_dir)
-    a = sorted(map(tuple, sketches.trip_sample(clean, 0.01, seed=7).select("id", "pickup_datetime").collect()))
-    b = sorted(map(tuple, sketches.trip_sample(clean, 0.01, seed=7).select("id", "pickup_datetime").collect()))
-    assert a == b
+    clean, draw = jobs.clean(spark, sample_dir), lambda: sorted(map(tuple, sketches.trip_sample(jobs.trips(spark, sample_dir), 0.01, seed=7).select("id", "pickup_datetime").collect()))
+    a = draw()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+        assert draw() == a  # other splits, same rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     n_all = clean.count()
     assert abs(len(a) - 0.01 * n_all) <= 4 * math.sqrt(0.0099 * n_all) + 1
 
@@ -151,7 +156,7 @@ def test_forecast_covers_recent_keys(spark, sample_dir):
 def test_sample_bound_holds_per_district(spark, sample_dir):
     clean = jobs.clean(spark, sample_dir)
     totals = {r[0]: r[1] for r in clean.groupBy("district_start").count().collect()}
-    picked = {r[0]: r[1] for r in sketches.trip_sample(clean, 0.01).groupBy("district_start").count().collect()}
+    picked = {r[0]: r[1] for r in sketches.trip_sample(jobs.trips(spark, sample_dir), 0.01).groupBy("district_start").count().collect()}
     for d, n in totals.items():
         assert abs(picked.get(d, 0) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
 
@@ -223,3 +228,22 @@ def test_stationary_shares_edge_cases():
     # Rounds are capped.
     capped = dict(models.stationary_shares([(1, 2, 1), (2, 2, 1), (2, 1, 1)], max_rounds=1))
     assert capped == {1: pytest.approx(0.25), 2: pytest.approx(0.75)}
+
+
+def test_distinct_ids_count_the_empty_text(spark):
+    day = dt.datetime(2025, 1, 6, 10)
+    trips = trips_df(spark, [trip(id=i, when=day) for i in ("", "a", "b", "a")])
+    assert sketches.daily_distinct_trips_approx(trips).first()["distinct_ids"] == 3
+
+
+def test_forecast_ignores_misdated_trips(spark, sample_dir):
+    clean = jobs.clean(spark, sample_dir)
+    stray = clean.limit(1).withColumn("pickup_datetime", F.lit(dt.datetime(2035, 1, 1)).cast("timestamp_ntz"))
+    usual = sorted(map(tuple, models.hourly_demand_forecast(clean).collect()), key=str)
+    assert usual == sorted(map(tuple, models.hourly_demand_forecast(clean.unionByName(stray)).collect()), key=str) and len(usual) > 50
+
+
+def test_duration_model_without_trips_to_learn_from(spark):
+    untrained = clean_trips(trips_df(spark, [trip(id="a", duration=5)]))
+    assert [tuple(r) for r in models.trip_duration_model(untrained).collect()] == [("a", models.UNTRAINED_SECONDS)]
+    assert models.trip_duration_model(untrained.limit(0)).count() == 0

@@ -74,6 +74,10 @@ def decode_trips(
     return parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
 
 
+# White space around a whole line; other control characters are content.
+WHITE_SPACE = " \t\n\v\f\r"
+
+
 def quarantine_reason(value: str | Column = "value") -> Column:
     """Why a line is bad, or null for a good line.
 
@@ -84,7 +88,7 @@ def quarantine_reason(value: str | Column = "value") -> Column:
     """
     value = F.col(value) if isinstance(value, str) else value
     parts = _fields(value)
-    stripped = strip_edges(value)
+    stripped = F.trim(value, F.lit(WHITE_SPACE))
     bad_value = F.lit(False)
     for i, f in enumerate(TRIP_SCHEMA.fields):
         if f.dataType.simpleString() == "string":

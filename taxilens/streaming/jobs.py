@@ -22,6 +22,7 @@ the result table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,8 +51,12 @@ from taxilens.streaming.decode import (
 
 # Counters kept by the live top-points summary: estimates are low by at most N / 2001.
 TOP_POINTS_CAPACITY = 2000
-# How far event time may lag the latest pickup seen before a line is dropped as too late.
+# How long after its pickup a line may be received before it is left out as too late.
 WATERMARK_DELAY = "2 hours"
+# How much longer the windows stay in the state, for files that come out of order.
+STATE_DELAY = "1 day"
+# Files that a run over a backlog takes at once.
+FILES_PER_TRIGGER = 200
 
 
 # ---------------------------------------------------------------- plumbing
@@ -127,14 +132,13 @@ def _batch_folder(root: str, batch_id: int) -> str:
 
 
 def _latest_batch(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Folder of the newest committed micro-batch under ``root`` (older than ``before``)."""
-    ids = []
-    for name in list_children(spark, root):
-        if name.startswith("batch_id="):
-            batch_id = int(name.split("=", 1)[1])
-            if before is None or batch_id < before:
-                ids.append(batch_id)
-    return _batch_folder(root, max(ids)) if ids else None
+    """Folder of the newest completely written micro-batch under ``root`` (older than ``before``)."""
+    ids = [int(name.split("=", 1)[1]) for name in list_children(spark, root) if name.startswith("batch_id=")]
+    for batch_id in sorted(ids, reverse=True):
+        folder = _batch_folder(root, batch_id)
+        if (before is None or batch_id < before) and exists(spark, f"{folder}/_SUCCESS"):
+            return folder
+    return None
 
 
 class _Versions:
@@ -305,22 +309,29 @@ def start_vendor_peak_hours(
 def start_peak_count(lines: DataFrame, output: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Running (day of year, vendor, hour) counts; after each trigger, record the largest.
 
-    Each trigger writes one row to its own batch folder under ``output``, so
-    the history of peaks is kept; counts only grow, so peaks never fall.
+    Each trigger adds one row to the history of peaks and writes it as one
+    small table to its own batch folder under ``output``; the run keeps its two
+    newest. Counts only grow, so peaks never fall.
     """
     counts = reports.vendor_day_hour_counts(enriched(lines))
+    versions = _Versions(output)
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        batch.agg(F.max("trips").alias("peak_trips")).write.mode("overwrite").parquet(
-            _batch_folder(output, batch_id)
-        )
+        spark = batch.sparkSession
+        history = batch.agg(F.max("trips").alias("peak_trips")).select(F.lit(batch_id).cast("bigint").alias("trigger"), "peak_trips")
+        previous = _latest_batch(spark, output, before=batch_id)
+        if previous:
+            history = spark.read.parquet(previous).unionByName(history)
+        history.coalesce(1).write.mode("overwrite").parquet(_batch_folder(output, batch_id))
+        versions.wrote(spark, batch_id)
 
     return start_each_batch(counts, record, checkpoint, "complete", trigger)
 
 
 def read_peak_history(spark: SparkSession, output: str) -> DataFrame:
-    """Peak after every trigger: batch_id and peak_trips."""
-    return spark.read.parquet(output)
+    """Peak after every trigger: trigger and peak_trips; empty before the first."""
+    history = read_latest(spark, output)
+    return history if history is not None else spark.createDataFrame([], "trigger bigint, peak_trips bigint")
 
 
 def start_lookup_request_counts(
@@ -335,26 +346,29 @@ def start_lookup_request_counts(
 
     The feed stream is joined with the static requests: a left-semi
     stream-static join keeps the lines whose (pickup district, hour) some
-    request asks about; those keys number at most 125 (4 districts x 24
-    hours plus null), so the static side is broadcast. Running line counts
-    per key live in the checkpoint, bounded by the same 125 keys. After each
+    request asks about. Only hours 0 to 23 can have lines, so those keys number
+    at most 96 (4 districts x 24 hours) and the static side is broadcast.
+    Running line counts per key live in the checkpoint, bounded alike. After each
     trigger the counts are joined with the requests, each request_id once,
     and the answers replace the ``output`` table.
 
     With ``requests_table`` the requests are de-duplicated once, written
     there, and every trigger reads that table instead of repeating the
-    de-duplication shuffle over the whole request table.
+    de-duplication shuffle over the whole request table. A restarted job goes
+    on with the table that is there.
     """
     spark = lines.sparkSession
     reqs = distinct_requests(requests)
     if requests_table:
-        reqs.write.mode("errorifexists").parquet(requests_table)
-        reqs = spark.read.parquet(requests_table)
+        complete = lambda: [n for n in list_children(spark, requests_table) if exists(spark, f"{requests_table}/{n}/_SUCCESS")]
+        if not complete():
+            reqs.write.parquet(f"{requests_table}/{uuid.uuid4().hex}")
+        reqs = spark.read.parquet(f"{requests_table}/{complete()[0]}")
     trips = enriched(lines).select(
         quadrant("pickup_longitude", "pickup_latitude").alias("district_start"), "hour"
     )
     asked = (
-        reqs.where(F.col("district").isNotNull() & F.col("request_hour").isNotNull())
+        reqs.where(F.col("district").isNotNull() & F.col("request_hour").between(0, 23))
         .select(F.col("district").alias("district_start"), F.col("request_hour").alias("hour"))
         .distinct()
     )
@@ -418,19 +432,25 @@ def start_watermarked_hourly_counts(
     delay: str = WATERMARK_DELAY,
     trigger: str | None = None,
 ) -> StreamingQuery:
-    """Running trips per hour-long event-time window, with a watermark on pickup time.
+    """Running trips per hour-long event-time window; lines that arrive too late are left out.
+
+    A line is too late when it was received more than ``delay`` after its
+    pickup. That is judged on the line alone, so the result is the same however the
+    feed is cut into files and triggers. Pickups after the time of receipt are
+    clock errors and left out as well. The watermark only bounds the state: windows
+    are dropped from it ``STATE_DELAY`` after the latest pickup, on top of
+    ``delay``, which leaves room for files that come out of order.
 
-    Windows older than the watermark (latest pickup seen minus ``delay``)
-    are finalized and their state dropped; lines arriving after that are
-    ignored. Update mode emits only changed windows, which are merged into
+    Update mode emits only changed windows, which are merged into
     the previous result: every trigger writes the full table to its own
     batch folder under ``output``, and the run keeps only its two newest.
     """
+    pickup, received = F.col("pickup_datetime"), F.col("received_at")
     counts = (
-        decoded(lines)
-        .where(F.col("pickup_datetime").isNotNull())
+        decode_trips(lines, keep=("received_at",), isolate=True)
+        .where((pickup <= received) & (pickup + F.expr(f"INTERVAL '{delay}'") >= received))
         .select(wall_clock_instant("pickup_datetime").alias("event_time"))
-        .withWatermark("event_time", delay)
+        .withWatermark("event_time", f"{delay} {STATE_DELAY}")
         .groupBy(F.window("event_time", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("trips"))
         .select(
@@ -502,7 +522,7 @@ def read_landed_feed(spark: SparkSession, output: str) -> DataFrame:
 # ---------------------------------------------------------------- runners over a table folder
 
 
-def _run(spark: SparkSession, data_dir: str, job: str, start, files_per_trigger: int | None = None):
+def _run(spark: SparkSession, data_dir: str, job: str, start, files_per_trigger: int = FILES_PER_TRIGGER):
     folder = run_folder(spark, job)
     lines = read_feed_stream(spark, table_path(data_dir, "trip_feed"), files_per_trigger)
     await_completion(start(lines, f"{folder}/output", f"{folder}/checkpoint"))
@@ -596,8 +616,7 @@ def run_stream_peak_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peak after the last trigger, as one row."""
     output = _run(spark, data_dir, "stream_peak_count", start_peak_count)
     history = read_peak_history(spark, output)
-    last = history.agg(F.max("batch_id").alias("batch_id"))
-    return history.join(last, "batch_id").select("peak_trips")
+    return history.orderBy(F.desc("trigger")).limit(1).select("peak_trips")
 
 
 def run_stream_lookup_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:

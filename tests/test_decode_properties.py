@@ -101,7 +101,7 @@ HEADER = "id,vendor_id,pickup_datetime,dropoff_datetime,passenger_count,pickup_l
 
 
 def py_reason(value):
-    stripped = _strip(value)
+    stripped = value.strip(" \t\n\v\f\r")
     if stripped == "":
         return "blank"
     if stripped == HEADER:
@@ -122,7 +122,7 @@ whole_lines = st.one_of(
     st.tuples(*[_field(k) for k in KINDS]).map(",".join),
     st.tuples(*[_field(k) for k in KINDS[:6]]).map(",".join),
     st.tuples(*[_field(k) for k in KINDS], st.text(max_size=4)).map(",".join),
-    st.sampled_from(["", "   ", "\t\r", HEADER, " " + HEADER + "\r", HEADER.upper()]),
+    st.sampled_from(["", "   ", "\t\r", "\x01\x02", "\x1f ", HEADER, " " + HEADER + "\r", HEADER.upper()]),
 )
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxilens.operators import reports
-from taxilens.schema import FEED_SCHEMA
+from taxilens.schema import FEED_SCHEMA, REQUEST_SCHEMA
 from taxilens.sources.feed import read_feed_stream
 from taxilens.streaming import jobs as sj
 from taxilens.streaming.decode import HEADER_LINE, decode_trips, enrich, quarantine_reason
@@ -127,7 +127,7 @@ def test_peaks_and_top_points_over_several_triggers(spark, scratch):
     _feed_files(spark, feed, [LINES[:4], LINES[4:9], LINES[9:], more])
     out, ck = f"{scratch}/peak", f"{scratch}/peak_ck"
     sj.await_completion(sj.start_peak_count(read_feed_stream(spark, feed, 1), out, ck))
-    history = [r["peak_trips"] for r in sj.read_peak_history(spark, out).orderBy("batch_id").collect()]
+    history = [r["peak_trips"] for r in sj.read_peak_history(spark, out).orderBy("trigger").collect()]
     assert len(history) == 4 and history == sorted(history) and history[-1] == 7
     top_out, top_ck = f"{scratch}/top", f"{scratch}/top_ck"
     sj.await_completion(sj.start_top_pickup_points(read_feed_stream(spark, feed, 1), top_out, top_ck, capacity=3))
@@ -135,22 +135,44 @@ def test_peaks_and_top_points_over_several_triggers(spark, scratch):
     assert (top[0]["pickup_longitude"], top[0]["pickup_latitude"]) == (-73.99, 40.75)
 
 
-def test_watermark_drops_lines_far_behind(spark, scratch):
-    feed = f"{scratch}/feed"
-    row = "id{n},1,{t},{t},1,-73.99,40.75,-73.95,40.78,N,600"
-    # Spark filters late input with the watermark of the previous micro-batch, so the
-    # late line comes two files after the line that moved the watermark to 18:05.
-    parts = [
-        [(1, row.format(n=1, t="2025-01-06 10:05:00")), (2, row.format(n=2, t="2025-01-06 20:05:00"))],
-        [(3, row.format(n=3, t="2025-01-06 19:30:00"))],
-        [(4, row.format(n=4, t="2025-01-06 10:45:00"))],
-        [(5, row.format(n=5, t="2025-01-06 21:00:00"))],
-    ]
-    _feed_files(spark, feed, parts)
-    out, ck = f"{scratch}/wm", f"{scratch}/wm_ck"
-    sj.await_completion(sj.start_watermarked_hourly_counts(read_feed_stream(spark, feed, 1), out, ck, delay="2 hours"))
-    got = {r["window_start"].hour: r["trips"] for r in sj.read_latest(spark, out).collect()}
-    assert got == {10: 1, 19: 1, 20: 1, 21: 1}
+def test_late_lines_are_judged_alike_in_any_files(spark, scratch):
+    row = "id{n},1,2025-01-06 {t},2025-01-06 {t},1,-73.99,40.75,-73.95,40.78,N,600"
+    # Pickup and time of receipt: in time, late, exactly at the limit, and picked up after receipt.
+    times = [("10:05:00", "10:06:00"), ("20:05:00", "20:30:00"), ("10:45:00", "21:00:00"), ("19:30:00", "21:30:00"), ("21:00:00", "21:31:00"), ("23:50:00", "21:32:00")]
+    lines = [(n, dt.datetime.fromisoformat(f"2025-01-06 {got}"), row.format(n=n, t=t)) for n, (t, got) in enumerate(times)]
+    results = []
+    for name, parts in (("one", [lines]), ("many", [[line] for line in lines])):
+        for i, part in enumerate(parts):
+            spark.createDataFrame(part, FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/{name}/{i}")
+        feed = read_feed_stream(spark, f"{scratch}/{name}/*", 1)
+        sj.await_completion(sj.start_watermarked_hourly_counts(feed, f"{scratch}/{name}_out", f"{scratch}/{name}_ck", delay="2 hours"))
+        results.append({r["window_start"].hour: r["trips"] for r in sj.read_latest(spark, f"{scratch}/{name}_out").collect()})
+    assert results == [{10: 1, 19: 1, 20: 1, 21: 1}] * 2
+
+
+def test_half_written_snapshot_is_skipped(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/live/batch_id=4")
+    os.makedirs(f"{scratch}/live/batch_id=5/_temporary")
+    assert sj.read_latest(spark, f"{scratch}/live").count() == 3
+
+
+def test_lookup_answers_restart_with_their_requests(spark, scratch):
+    # Made-up requests: one that can be answered and thousands for hours that do not exist.
+    asked = [(1, dt.datetime(2025, 1, 6), -73.99, 40.75, 18)] + [(n, dt.datetime(2025, 1, 6), -73.99, 40.75, n) for n in range(24, 3000)]
+    requests = spark.createDataFrame(asked, REQUEST_SCHEMA)
+    feed, out, ck = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ck"
+    for parts in ([[(1, GOOD)]], [[(1, GOOD)], [(2, GOOD), (3, GOOD)]]):
+        _feed_files(spark, feed, parts)
+        lines = read_feed_stream(spark, feed, 1)
+        sj.await_completion(sj.start_lookup_request_counts(lines, requests, out, ck, requests_table=f"{scratch}/requests"))
+    answers = {r["request_id"]: r["trips"] for r in sj.read_latest(spark, out).collect()}
+    assert answers[1] == 3 and len(answers) == len(asked) and {answers[n] for n in range(24, 3000)} == {0}
+
+
+def test_peak_of_an_empty_feed(spark, scratch):
+    os.makedirs(f"{scratch}/nothing")
+    sj.await_completion(sj.start_peak_count(read_feed_stream(spark, f"{scratch}/nothing"), f"{scratch}/p", f"{scratch}/p_ck"))
+    assert sj.read_peak_history(spark, f"{scratch}/p").count() == 0
 
 
 def test_plain_text_stream_decodes(spark, scratch):

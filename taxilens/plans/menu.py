@@ -1,4 +1,4 @@
-"""The report menu: load and clean the trip export once, then answer a chosen report.
+"""The report menu: load and clean the trip export once, then answer the chosen reports.
 
 Reports, by number:
 
@@ -13,8 +13,10 @@ Reports, by number:
 
 Run from the command line, for example::
 
-    python -m taxilens.plans.menu --trips s3://bucket/trips.parquet --report 5 \\
-        --lon -73.99 --lat 40.75 --hour 18 --output s3://bucket/report5
+    python -m taxilens.plans.menu --trips s3://bucket/trips.parquet --report 1 4 5 \\
+        --lon -73.99 --lat 40.75 --hour 18 --output s3://bucket/reports
+
+Each report goes to its own folder ``report_<number>`` of the output, or is printed in full.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxilens.operators import reports
 from taxilens.operators.cleaning import clean_trips
+from taxilens.plans.landing import read_landed
 from taxilens.sources.csv import read_trips_csv
 from taxilens.sources.tables import read_trips
 
@@ -75,35 +78,54 @@ def run_menu_report(
     raise ValueError(f"unknown report {report}; choose one of {sorted(REPORTS)}")
 
 
-def load_clean(spark: SparkSession, trips_path: str, fmt: str = "parquet", persist: bool = True) -> DataFrame:
-    """Load the trip export (Parquet or header CSV) and clean it once, persisted for several reports."""
-    trips = read_trips_csv(spark, trips_path) if fmt == "csv" else read_trips(spark, trips_path)
+def load_clean(spark: SparkSession, trips_path: str, fmt: str = "parquet", persist: bool = True, multi_line: bool = True) -> DataFrame:
+    """Clean trips from the export (``parquet`` or header ``csv``) or from a table that is ``landed`` already.
+
+    An export is cleaned once and persisted for several reports. ``multi_line``
+    is for CSV values that hold line breaks; without it, large files are split over tasks.
+    """
+    if fmt == "landed":
+        return read_landed(spark, trips_path)
+    trips = read_trips_csv(spark, trips_path, multi_line) if fmt == "csv" else read_trips(spark, trips_path)
     clean = clean_trips(trips)
     return clean.persist(StorageLevel.MEMORY_AND_DISK) if persist else clean
 
 
+def print_rows(table: DataFrame) -> None:
+    """Print a whole table, tab-separated under its column names, a partition at a time."""
+    print(*table.columns, sep="\t")
+    for row in table.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("--trips", required=True, help="trip export (Parquet, or CSV with --format csv)")
-    parser.add_argument("--format", default="parquet", choices=("parquet", "csv"))
-    parser.add_argument("--report", type=int, required=True, choices=sorted(REPORTS))
+    parser.add_argument("--trips", required=True, help="trip export, or landed table with --format landed")
+    parser.add_argument("--format", default="parquet", choices=("parquet", "csv", "landed"))
+    parser.add_argument("--single-line", action="store_true", help="no CSV value holds a line break: split large files over tasks")
+    parser.add_argument("--report", type=int, nargs="+", required=True, choices=sorted(REPORTS), help="one or more report numbers")
     parser.add_argument("--lon", type=float, default=-73.99)
     parser.add_argument("--lat", type=float, default=40.75)
     parser.add_argument("--hour", type=int, default=18)
+    parser.add_argument("--min-km", type=float, default=1.0)
+    parser.add_argument("--min-seconds", type=int, default=600)
+    parser.add_argument("--min-passengers", type=int, default=3)
     parser.add_argument("--first-day", type=int, default=1)
     parser.add_argument("--last-day", type=int, default=7)
-    parser.add_argument("--output", help="write the report as Parquet to this new folder instead of printing it")
+    parser.add_argument("--output", help="folder for the reports as Parquet; printed when left out")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("taxilens-menu").getOrCreate()
-    clean = load_clean(spark, args.trips, args.format, persist=False)
-    result = run_menu_report(
-        clean, args.report, lon=args.lon, lat=args.lat, hour=args.hour,
-        first_day=args.first_day, last_day=args.last_day,
-    )
-    if args.output:
-        result.write.mode("errorifexists").parquet(args.output)
-    else:
-        result.show(100, truncate=False)
+    clean = load_clean(spark, args.trips, args.format, persist=len(args.report) > 1, multi_line=not args.single_line)
+    for number in args.report:
+        result = run_menu_report(
+            clean, number, lon=args.lon, lat=args.lat, hour=args.hour, min_km=args.min_km, min_seconds=args.min_seconds,
+            min_passengers=args.min_passengers, first_day=args.first_day, last_day=args.last_day,
+        )
+        if args.output:
+            result.write.mode("errorifexists").parquet(f"{args.output.rstrip('/')}/report_{number}")
+        else:
+            print(f"# {number}: {REPORTS[number]}")
+            print_rows(result)
 
 
 if __name__ == "__main__":

@@ -187,6 +187,20 @@ def test_menu_command_line_prints_a_report(spark, data_root, capsys):
     assert "trips" in capsys.readouterr().out
 
 
+def test_menu_answers_all_reports_from_a_landed_table(spark, data_root, scratch, capsys):
+    from taxilens.plans.landing import land_trips
+    from taxilens.plans.menu import REPORTS, main
+    from taxilens.sources.tables import read_trips
+
+    land_trips(read_trips(spark, f"{data_root}/sf0.001/taxi_trips.parquet"), f"{scratch}/landed")
+    numbers = [str(n) for n in REPORTS]
+    main(["--trips", f"{scratch}/landed", "--format", "landed", "--report", *numbers, "--min-passengers", "1", "--output", f"{scratch}/reports"])
+    written = {n: spark.read.parquet(f"{scratch}/reports/report_{n}").count() for n in numbers}
+    assert min(written.values()) > 0
+    main(["--trips", f"{scratch}/landed", "--format", "landed", "--report", "6", "4"])
+    assert len(capsys.readouterr().out.splitlines()) == written["6"] + written["4"] + 4
+
+
 def test_flag_audit_normalizes_variants(spark):
     # Made-up flag values for the test, including junk.
     flags = ["N", "n", " N", "N ", "Y\r", "y", "0", None, "junk" * 50]

@@ -289,6 +289,46 @@ def hourly_speed_profile(clean: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH) -
     )
 
 
+# Longest time a trip is under way; longer ones are meters left running.
+MAX_TRIP_HOURS = 10
+
+
+def peak_trips_under_way(clean: DataFrame) -> DataFrame:
+    """Greatest number of trips under way at one moment of each date, and when it is first reached.
+
+    A trip is under way from pickup until just before dropoff. Repeated and
+    corrected rows of one id are first merged to stretches that do not overlap,
+    so an id never counts twice. Each stretch is cut at midnight and becomes one
+    start and one end; these are summed per moment in every task before the
+    shuffle, and a running sum within each date gives the number under way. A date
+    has a bounded number of moments, whatever the number of trips.
+    """
+    start, end = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    rows = clean.where((end > start) & (end <= start + F.expr(f"INTERVAL {MAX_TRIP_HOURS} HOURS"))).select("id", start.alias("start"), end.alias("end"))
+    by_start = Window.partitionBy("id").orderBy("start", "end")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    stretches = (
+        rows.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+        .withColumn("stretch", F.sum("new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("id", "stretch")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
+    last_date = F.to_date(F.col("end") - F.expr("INTERVAL 1 MICROSECOND"))
+    days = stretches.select("start", "end", F.explode(F.sequence(F.to_date("start"), last_date)).alias("trip_date"))
+    midnight = F.col("trip_date").cast("timestamp_ntz")
+    next_midnight = F.date_add("trip_date", 1).cast("timestamp_ntz")
+    changes = F.array(
+        F.struct(F.greatest("start", midnight).alias("moment"), F.lit(1).alias("change")),
+        F.struct(F.least("end", next_midnight).alias("moment"), F.lit(-1).alias("change")),
+    )
+    moments = days.select("trip_date", F.inline(changes)).groupBy("trip_date", "moment").agg(F.sum("change").alias("change"))
+    in_order = Window.partitionBy("trip_date").orderBy("moment").rowsBetween(Window.unboundedPreceding, 0)
+    under_way = moments.withColumn("trips", F.sum("change").over(in_order))
+    return under_way.groupBy("trip_date").agg(
+        F.max("trips").alias("trips"), F.min_by("moment", F.struct(-F.col("trips"), "moment")).alias("peak_start")
+    )
+
+
 # ---------------------------------------------------------------- DuckDB reference SQL
 
 DAILY_DISTRICT_COUNTS_SQL = with_clean_sql(

@@ -249,6 +249,11 @@ def run_district_duration_quantiles(spark: SparkSession, data_dir: str) -> DataF
     return sketches.district_duration_quantiles(clean(spark, data_dir))
 
 
+def run_peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greatest number of trips under way at once on each date, and when it is reached."""
+    return reports.peak_trips_under_way(clean(spark, data_dir))
+
+
 def run_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible one-percent sample of the clean trips."""
     return sketches.trip_sample(trips(spark, data_dir), 0.01)

@@ -334,6 +334,54 @@ def read_peak_history(spark: SparkSession, output: str) -> DataFrame:
     return history if history is not None else spark.createDataFrame([], "trigger bigint, peak_trips bigint")
 
 
+def start_trip_board(lines: DataFrame, output: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """All live reports from one reading of the feed, published together after each trigger.
+
+    The state holds trips and long group trips per day of year, vendor and
+    hour, the finest groups that any report needs; a batch's groups are then summed
+    up to every report at once. Columns that a report lacks are null.
+    """
+    long_group = (F.col("distance_km") >= 1.0) & (F.col("trip_duration") >= 600) & (F.col("passenger_count") >= 3)
+    counts = enriched(lines).groupBy("day_of_year", "vendor_id", "hour").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if(long_group).alias("long_group_trips")
+    )
+    none = F.lit(None).cast("int")
+
+    def row(report: str, day=none, vendor=none, hour=none, trips="trips"):
+        return F.struct(F.lit(report).alias("report"), day.alias("day_of_year"), vendor.alias("vendor_id"), hour.alias("hour"), F.col(trips).alias("trips"))
+
+    day, vendor, hour = F.col("day_of_year"), F.col("vendor_id"), F.col("hour")
+    board = F.array(
+        row("hour", hour=hour), row("hour_vendor", vendor=vendor, hour=hour), row("day_vendor_hour", day, vendor, hour),
+        row("peak"), row("long_group", trips="long_group_trips"),
+    )
+
+    def derive(batch: DataFrame) -> DataFrame:
+        keys = ["report", "day_of_year", "vendor_id", "hour"]
+        trips = F.when(F.col("report") == "peak", F.max("trips")).otherwise(F.sum("trips"))
+        return batch.select(F.inline(board)).groupBy(*keys).agg(trips.alias("trips"))
+
+    return start_snapshots(counts, output, checkpoint, derive=derive, trigger=trigger)
+
+
+def start_current_trips(lines: DataFrame, output: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """One current record per trip id: corrections replace it, lines sent again change nothing.
+
+    The state keeps every distinct good line with the first ``seq`` it came
+    under, since an old version may be sent again at any time. A trip's record is the
+    line that was new last.
+    """
+    good = decode_trips(lines, keep=("seq", "value"), reason=True).where(F.col("reason").isNull())
+    first_seen = good.groupBy("value").agg(F.min("seq").alias("seq"))
+
+    def derive(batch: DataFrame) -> DataFrame:
+        trips = decode_trips(batch, isolate=True)
+        latest = trips.groupBy("id").agg(F.max_by(F.struct("seq", *TRIP_COLUMNS), "seq").alias("trip"))
+        return latest.select("trip.*")
+
+    return start_snapshots(first_seen, output, checkpoint, derive=derive, trigger=trigger)
+
+
 def start_lookup_request_counts(
     lines: DataFrame,
     requests: DataFrame,
@@ -619,6 +667,17 @@ def run_stream_peak_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.orderBy(F.desc("trigger")).limit(1).select("peak_trips")
 
 
+def run_live_trip_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All live reports in one table, from one reading of the feed."""
+    schema = "report string, day_of_year int, vendor_id int, hour int, trips bigint"
+    return _snapshot(spark, _run(spark, data_dir, "live_trip_board", start_trip_board), schema)
+
+
+def run_stream_current_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current record of every trip in the feed."""
+    return _snapshot(spark, _run(spark, data_dir, "stream_current_trips", start_current_trips), f"seq bigint, {_TRIP_FIELDS}")
+
+
 def run_stream_lookup_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live answers to every stored point-and-hour request."""
     requests = read_requests(spark, table_path(data_dir, "lookup_requests"))

@@ -5,6 +5,8 @@ import datetime as dt
 from rows import trip, trips_df
 from taxilens.operators import lookups, quality, reports
 from taxilens.operators.cleaning import clean_trips
+from taxilens.plans import jobs
+from taxilens.sources.tables import read_trips
 
 D = dt.datetime
 
@@ -252,3 +254,22 @@ def test_salted_lookup_listing_equals_broadcast_listing(spark, data_root):
     assert "BroadcastHashJoin" not in salted._jdf.queryExecution().executedPlan().toString()
     rows = sorted((tuple(r) for r in broadcast.collect()), key=repr)
     assert rows and rows == sorted((tuple(r) for r in salted.collect()), key=repr)
+
+
+def test_trips_under_way_match_a_sweep(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows = [r for r in clean_trips(read_trips(spark, f"{folder}/taxi_trips.parquet")).collect() if r.pickup_datetime and r.dropoff_datetime]
+    rows += [r for r in rows[:50]]  # repeated rows never count twice
+    spans = {}
+    for r in rows:
+        if dt.timedelta(0) < r.dropoff_datetime - r.pickup_datetime <= dt.timedelta(hours=10):
+            spans.setdefault(r.id, []).append((r.pickup_datetime, r.dropoff_datetime))
+    moments = {t for s in spans.values() for a, _ in s for t in (a,)} | {b for s in spans.values() for _, b in s}
+    moments |= {dt.datetime.combine(t.date(), dt.time()) for t in moments}
+    want = {}
+    for t in sorted(moments):
+        n = sum(any(a <= t < b for a, b in s) for s in spans.values())
+        if n > want.get(t.date(), (0, None))[0]:
+            want[t.date()] = (n, t)
+    got = {r.trip_date: (r.trips, r.peak_start) for r in jobs.run_peak_trips_under_way(spark, folder).collect()}
+    assert got == want

@@ -256,3 +256,29 @@ def test_generic_sink_appends_decoded_lines(spark, scratch):
     query = sj.start_sink(decode_trips(read_feed_stream(spark, feed, 1)), "append", "parquet", f"{scratch}/ck", path=out)
     sj.await_completion(query)
     assert spark.read.parquet(out).count() == len(LINES)
+
+
+def test_board_agrees_with_the_single_reports_across_a_restart(spark, scratch):
+    feed, out, ck = f"{scratch}/feed", f"{scratch}/board", f"{scratch}/board_ck"
+    for parts in ([LINES[:5]], [LINES[:5], LINES[5:], [(90, GOOD)]]):
+        _feed_files(spark, feed, parts)
+        sj.await_completion(sj.start_trip_board(read_feed_stream(spark, feed, 1), out, ck))
+    board = {}
+    for r in sj.read_latest(spark, out).collect():
+        board.setdefault(r.report, {})[(r.day_of_year, r.vendor_id, r.hour)] = r.trips
+    lines = enrich(decode_trips(_lines(spark, [*LINES, (90, GOOD)])))
+    days = {tuple(r)[:3]: r.trips for r in reports.vendor_day_hour_counts(lines).collect()}
+    assert board["day_vendor_hour"] == days and board["peak"] == {(None,) * 3: max(days.values())}
+    assert board["hour"] == {(None, None, r.hour): r.trips for r in reports.hourly_counts(lines).collect()}
+    assert sum(board["hour_vendor"].values()) == len(LINES) + 1
+    assert board["long_group"] == {(None,) * 3: reports.long_group_trips(lines).count()}
+
+
+def test_current_trips_keep_corrections_and_ignore_lines_sent_again(spark, scratch):
+    first, corrected = GOOD, GOOD.replace(",600", ",700")
+    other = GOOD.replace(GOOD.split(",")[0], "other", 1)
+    parts = [[(1, HEADER_LINE), (2, first), (3, other)], [(4, corrected), (5, "broken")], [(6, first), (7, other), (8, corrected)]]
+    _feed_files(spark, f"{scratch}/feed", parts)
+    sj.await_completion(sj.start_current_trips(read_feed_stream(spark, f"{scratch}/feed", 1), f"{scratch}/now", f"{scratch}/now_ck"))
+    got = {r.id: (r.seq, r.trip_duration) for r in sj.read_latest(spark, f"{scratch}/now").collect()}
+    assert got == {GOOD.split(",")[0]: (4, 700), "other": (3, 600)}

@@ -9,7 +9,7 @@ their check digit right (or wrong), given names stay given names of their gender
 ``shared_surrogates`` checks a result for surrogates that stand for several entities.
 
 Found are e-mail addresses, phone numbers, card numbers, IPv4 addresses, US social security
-numbers, secrets after a word such as token or password, and names after a title.
+numbers, access keys with a known prefix, secrets after a word such as token or password, and names after a title.
 Null texts stay null and empty ones empty. Rows are independent: repeated rows get equal
 results. Other input columns are ignored.
 """
@@ -49,8 +49,9 @@ PATTERNS = {
     "secret": r"""(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3})["']?([^\s"']{8,200})""",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)",
+    "card": r"(?<![\d.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!-?\d)",
+    "phone": r"(?<![\w+])(?:\+\d{1,3} ?\(\d{1,4}\) ?\d{3,4}[ -]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\.?\d)",
+    "access_key": r"\b(?:AKIA|ASIA|gh[pousr]_|xox[abp]-|sk-)([A-Za-z0-9-]{16,200})\b",
     "name": r"\b(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Господин|Госпожа)\.? ([^\W\d_]{2,40}(?: [A-ZÀ-ÖØ-ÞА-Я][^\W\d_]{1,40})?)",
 }
 #: A text without one of these characters has no entity of the kind.

@@ -10,9 +10,9 @@ Inside texts and roles, control strings get a backslash after their first charac
 (one more if some are there already), so none can be mistaken for a real mark and
 the step can be undone exactly.
 
-Null texts and roles count as empty, unknown kinds as deltas. Events with equal
-sequence numbers are taken in the order of kind (message, regenerate, edit, delta) and
-text. Messages are ordered by their first event, then role, text and message key.
+Null texts and roles count as empty, unknown kinds as deltas. An event that the log holds
+twice counts once. Different events with equal sequence numbers are taken in the order of
+kind (message, regenerate, edit, delta) and text. Messages are ordered by their first event, then role, text and message key.
 An empty log gives no conversations. Other input columns are ignored.
 """
 
@@ -47,14 +47,14 @@ def final_messages(events: DataFrame) -> DataFrame:
     kind = F.coalesce(F.col("kind"), F.lit("delta"))
     step = F.when(kind == "message", 0).when(kind == "regenerate", 1).when(kind == "edit", 2).otherwise(3)
     text = F.when(kind == "regenerate", "").otherwise(F.coalesce(F.col("text"), F.lit("")))
-    at = F.struct(F.col("seq"), step.alias("step"))
+    event = F.struct(F.col("seq"), step.alias("step"), text.alias("text"))
     folded = events.groupBy("conv_id", "message").agg(
         F.min("seq").alias("first_seq"),
-        F.max_by(F.col("role"), F.when(F.col("role").isNotNull(), at)).alias("role"),
-        F.max(F.when(step < 3, at)).alias("reset"),
-        F.array_sort(F.collect_list(F.struct(at.alias("at"), text.alias("text")))).alias("events"),
+        F.max_by(F.col("role"), F.when(F.col("role").isNotNull(), F.struct(event, "role"))).alias("role"),
+        F.max(F.when(step < 3, event)).alias("reset"),
+        F.array_sort(F.collect_set(event)).alias("events"),
     )
-    lasting = F.filter("events", lambda e: F.col("reset").isNull() | (e["at"] >= F.col("reset")))
+    lasting = F.filter("events", lambda e: F.col("reset").isNull() | (e >= F.col("reset")))
     return folded.select(
         "conv_id", "message", "first_seq", F.coalesce("role", F.lit("")).alias("role"),
         F.array_join(F.transform(lasting, lambda e: e["text"]), "").alias("text"),

@@ -32,7 +32,7 @@ from taxilens.llm.word_hashes import BASE, powers, scrambled, text_chunks
 from taxilens.session import run_folder
 
 #: Bytes of a repeated string, and of the pieces whose smallest hash is its anchor.
-LENGTH, PIECE = 400, 16
+LENGTH, PIECE = 400, 100
 #: Stretches of one anchor that an index may hold, and bytes of text under one index.
 MOST, INDEXED = 3000, 1 << 20
 

@@ -40,7 +40,7 @@ from taxilens.session import run_folder
 #: Words in a shingle; least similarity in percent.
 SHINGLE, PERCENT = 5, 80
 #: Nodes of a neighbourhood that one task indexes or searches for at once.
-BLOCK = 2000
+BLOCK = 500
 #: Rows whose shingles are counted together before they are shuffled, and the mark for "several of these".
 ROWS, SEVERAL = 50_000, 65_535
 #: Stands for a null id, so that it is never the smallest of a component with others.

@@ -54,8 +54,11 @@ PATTERNS = {
     "access_key": r"\b(?:AKIA|ASIA|gh[pousr]_|xox[abp]-|sk-)([A-Za-z0-9-]{16,200})\b",
     "name": r"\b(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Господин|Госпожа)\.? ([^\W\d_]{2,40}(?: [A-ZÀ-ÖØ-ÞА-Я][^\W\d_]{1,40})?)",
 }
-#: A text without one of these characters has no entity of the kind.
-NEEDS = {"email": "@", "secret": "=:", "ip": ".", "ssn": "-", "phone": "+-"}
+#: A text without any of these has no entity of the kind.
+NEEDS = {
+    "email": "@", "secret": "=:", "ip": ".", "ssn": "-", "phone": "+-",
+    "access_key": ("AKIA", "ASIA", "ghp_", "gho_", "ghu_", "ghs_", "ghr_", "xoxa-", "xoxb-", "xoxp-", "sk-"),
+}
 ROUNDS = 6
 
 
@@ -136,7 +139,7 @@ class Replacer:
         """The text with all entities replaced, and what was replaced: kind, start and end in the old text, surrogate."""
         found, taken = [], []
         for kind, pattern, needs in self.patterns:
-            if needs and not any(c in text for c in needs):
+            if needs and not any(part in text for part in needs):
                 continue
             for match in pattern.finditer(text):
                 start, end = match.span(match.re.groups)

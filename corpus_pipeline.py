@@ -20,7 +20,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without runs of lines that stand earlier in the corpus."""
+    """Documents without the lines and runs of lines that stand earlier in the corpus."""
     return line_dedup.dedup_lines(docs)
 
 

@@ -1,11 +1,10 @@
-"""Remove runs of lines that already stood earlier in the corpus.
+"""Remove lines and runs of lines that already stood earlier in the corpus.
 
-Every text is a sequence of line hashes. Winnowing picks fingerprints from it: hashes of
-two neighbouring lines, of which the smallest in each window of two is kept, so any
-repeated run of three lines or more shares a fingerprint with its earlier occurrence.
-Each later occurrence is joined with the first one only, never with all others, and the match
-extended both ways along both texts. A line goes when it lies in a matched run of at
-least two lines; an equal line always stands earlier.
+Every text is a sequence of line hashes. A line that is long enough is a run of its own, with its
+hash as fingerprint; a shorter one counts only together with a neighbour, so two
+neighbouring lines have a fingerprint too. All fingerprints are kept: each later occurrence of one
+is told from the first, and its lines go. So every later copy of a long line goes, and every
+later copy of a run of two lines or more; an equal line always stands earlier.
 
 "Earlier" is by document id, then input row, then line. Lines without a word take no part
 and stay. Null texts are kept as they are, as are texts that nothing is removed from; a text
@@ -23,8 +22,9 @@ from pyspark.sql import functions as F
 
 from taxilens.session import run_folder
 
-#: Lines under a fingerprint, and neighbouring fingerprints of which one is kept.
-LINES, WINDOW = 2, 2
+#: Words that make a line a run of its own, or characters, for scripts without spaces between words.
+WORDS, CHARACTERS = 8, 50
+SPACE, LETTER = r"[ \t\n\x0B\f\r]", r"[^ \t\n\x0B\f\r]"
 
 
 def positions(n: Column) -> Column:
@@ -32,48 +32,33 @@ def positions(n: Column) -> Column:
     return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def line_hashes(numbered: DataFrame) -> DataFrame:
-    """Hash and number of each line that has a word: row, id, at and hashes, one row per text."""
-    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), F.when(line.rlike(r"[^ \t\n\x0B\f\r]"), F.xxhash64(line)).alias("hash")))
-    with_word = F.filter(lines, lambda line: line["hash"].isNotNull())
-    return numbered.select("row", "id", with_word.alias("lines")).where(F.size("lines") >= LINES).select("row", "id", F.col("lines.at").alias("at"), F.col("lines.hash").alias("hashes"))
+def fingerprints(numbered: DataFrame) -> DataFrame:
+    """The fingerprints of each text: row, id, print, and the numbers of the lines it begins and ends at."""
+    long = lambda line: line.rlike(f"^{SPACE}*+(?:{LETTER}++{SPACE}++){{{WORDS - 1}}}{LETTER}") | (F.length(F.trim(line)) >= CHARACTERS)
+    lines = F.transform(F.split("text", "\n"), lambda line, i: F.when(line.rlike(LETTER), F.struct(i.alias("at"), F.xxhash64(line).alias("hash"), long(line).alias("long"))))
+    single = F.transform(F.filter("lines", lambda line: line["long"]), lambda line: F.struct(line["hash"].alias("print"), line["at"].alias("begin"), line["at"].alias("end")))
 
+    def pair(i: Column) -> Column:
+        one, two = F.get("lines", i), F.get("lines", i + 1)
+        # Two long lines are found one by one.
+        return F.when(~(one["long"] & two["long"]), F.struct(F.xxhash64(one["hash"], two["hash"]).alias("print"), one["at"].alias("begin"), two["at"].alias("end")))
 
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """The winnowed fingerprints of each text: row, id, place (line it begins at) and print."""
-    pairs = F.transform(positions(F.size("hashes") - LINES + 1), lambda i: F.xxhash64(F.slice("hashes", i + 1, LINES)))
-    def smallest(start: Column) -> Column:
-        window = F.slice("pairs", start + 1, WINDOW)
-        return (start + F.array_position(window, F.array_min(window)) - 1).cast("int")
-    chosen = F.array_distinct(F.transform(positions(F.greatest(F.size("pairs") - WINDOW + 1, F.lit(1))), smallest))
+    pairs = F.array_compact(F.transform(positions(F.size("lines") - 1), pair))
     return (
-        lines.select("row", "id", pairs.alias("pairs"))
-        .select("row", "id", F.explode(F.transform(chosen, lambda i: F.struct(i.alias("place"), F.get("pairs", i).alias("print")))).alias("f"))
-        .select("row", "id", "f.place", "f.print")
+        numbered.where("text is not null").select("row", "id", F.array_compact(lines).alias("lines"))
+        .select("row", "id", F.explode(F.concat(single, pairs)).alias("f")).select("row", "id", "f.*")
     )
 
 
 def repeated_lines(spark: SparkSession, numbered: DataFrame, folder: str) -> DataFrame:
     """Numbers of the lines to remove: row and gone (array), one row per text that loses any."""
-    line_hashes(numbered).write.parquet(f"{folder}/lines")
-    lines = spark.read.parquet(f"{folder}/lines")
-    prints = fingerprints(lines)
-    first = prints.groupBy("print").agg(F.min(F.struct("id", "row", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    fingerprints(numbered).write.parquet(f"{folder}/prints")
+    prints = spark.read.parquet(f"{folder}/prints")
+    first = prints.groupBy("print").agg(F.min(F.struct("id", "row", "begin")).alias("first"), F.count("*").alias("n")).where("n > 1")
     # Written first, so that the join deals a very common fingerprint out over several tasks.
-    first.select("print", F.col("first.row").alias("first_row"), F.col("first.place").alias("first_place")).write.parquet(f"{folder}/first")
-    later = prints.join(spark.read.parquet(f"{folder}/first"), "print").where("row <> first_row or place <> first_place")
-    later.select("row", "first_row", (F.col("first_place") - F.col("place")).alias("shift")).distinct().write.parquet(f"{folder}/matches")
-
-    earlier = lines.select(F.col("row").alias("first_row"), F.col("hashes").alias("first_hashes"))
-    laid = spark.read.parquet(f"{folder}/matches").join(earlier, "first_row").join(lines.select("row", "at", "hashes"), "row")
-    # A line number outside its text gives null here, which counts as unequal.
-    equal = F.transform("hashes", lambda h, i: F.coalesce(h == F.get("first_hashes", i + F.col("shift")), F.lit(False)))
-    beside = lambda i: F.coalesce(F.get("equal", i - 1), F.lit(False)) | F.coalesce(F.get("equal", i + 1), F.lit(False))
-    in_run = F.filter(F.transform("equal", lambda e, i: F.when(e & beside(i), F.get("at", i))), lambda at: at.isNotNull())
-    return (
-        laid.select("row", "at", equal.alias("equal")).select("row", in_run.alias("gone"))
-        .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
-    )
+    first.select("print", F.col("first.row").alias("first_row"), F.col("first.begin").alias("first_begin")).write.parquet(f"{folder}/first")
+    later = prints.drop("id").join(spark.read.parquet(f"{folder}/first"), "print").where("row <> first_row or begin <> first_begin")
+    return later.groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list(F.array("begin", "end")))).alias("gone"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -95,12 +80,12 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with repeated runs of lines removed, columns unchanged; documents of which nothing is left go."""
+    """``docs`` with repeated lines and runs of lines removed, columns unchanged; documents of which nothing is left go."""
     cleaned = remove_repeated_lines(docs, id_col, text_col).where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
     return cleaned.select(F.col("doc").withField(text_col, F.col("text")).alias("doc")).select("doc.*")
 
 
 def run_line_dedup(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document without the runs of lines that stand earlier in the corpus."""
+    """Every document without the lines and runs of lines that stand earlier in the corpus."""
     cleaned = remove_repeated_lines(spark.read.parquet(f"{tables}/documents.parquet"))
     return cleaned.select("doc.doc_id", "n_removed", "text")

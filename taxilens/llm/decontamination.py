@@ -2,12 +2,14 @@
 
 Spaced seeds are fixed masks over word positions. A hash of the words under a mask ignores
 those between them, so a passage with some words replaced still shares hashes with the
-benchmark item. Every hit gives an alignment of item and document; the longest
-stretch around it where at least four of five words agree is the overlap.
+benchmark item. Together the masks meet every stretch of 13 words or more where at least four
+of five agree. Every hit gives an alignment of item and document, and its longest such
+stretch is the overlap.
 
 Words are runs of letters and digits, without regard to the case of A-Z. A document is
 contaminated by an item when the overlap has ``least`` words, or the whole item if it is shorter.
-Items with fewer words than a mask spans are not looked for. Null or empty texts match
+Items of under 13 words can be missed when words are replaced, and those with fewer words than
+any mask spans are not looked for. Null or empty texts match
 nothing; repeated rows each get their own result; items with equal text are all reported.
 
 The benchmark travels to the tasks in slices of bounded size. A larger benchmark takes more
@@ -28,8 +30,8 @@ from pyspark.sql import types as T
 from taxilens.llm.word_hashes import hash_words, text_chunks, window_hashes
 
 #: Word places that each seed looks at; the others may differ.
-SEEDS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 7, 8), (0, 2, 3, 6, 8, 9), (0, 1, 4, 6, 7, 10))
-#: Words of an overlap, and what a differing word costs against 1 for an equal one.
+SEEDS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 7, 8), (0, 2, 3, 6, 8, 9), (0, 1, 4, 6, 7, 10), (0, 1, 3, 6, 10, 11))
+#: Words of an overlap, and what a differing word costs against 1 for an equal one: four of five equal make 0.
 LEAST, PENALTY = 13, 4
 #: Benchmark items sent to the tasks at once.
 SLICE = 20_000
@@ -83,14 +85,16 @@ class SeedIndex:
                     yield first + text, item, *overlap
 
     def verified(self, words, shift: int, item: int, text: int) -> tuple[int, int, int] | None:
-        """The best-scoring stretch of an item laid over a text, if it is long enough."""
+        """The longest stretch of an item laid over a text where four of five words agree, if it is long enough."""
         begin = max(int(self.bounds[item]), int(words.bounds[text]) - shift)
         end = min(int(self.bounds[item + 1]), int(words.bounds[text + 1]) - shift)
         equal = self.words[begin:end] == words.hashes[begin + shift : end + shift]
         score = np.concatenate([[0], np.cumsum(np.where(equal, 1, -PENALTY))])
-        gain = score - np.minimum.accumulate(score)
-        stop = int(np.argmax(gain))
-        start = int(np.flatnonzero(score[: stop + 1] == score[: stop + 1].min())[-1])
+        # For each start, the last place with no lower score.
+        best_after = np.maximum.accumulate(score[::-1])[::-1]
+        stops = np.searchsorted(-best_after, -score, "right") - 1
+        start = int(np.argmax(stops - np.arange(len(score))))
+        stop = int(stops[start])
         if stop - start < min(LEAST, int(self.bounds[item + 1] - self.bounds[item])):
             return None
         return begin + start + shift - int(words.bounds[text]), stop - start, int(equal[start:stop].sum())

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from taxilens.llm import components, decontamination, jaccard, repeated_bytes
@@ -123,6 +124,19 @@ def test_leaks_with_replaced_words(spark, corpus, odd_rows):
     assert clean.columns == docs.columns and clean.count() == docs.count() - 3
 
 
+def test_no_stretch_with_four_of_five_equal_words_is_lost():
+    # Made-up patterns of replaced words (x): near an end, side by side, and spread so that few masks fit between.
+    patterns = ["11x" + "1" * 12, "x" + "1" * 12, "1" * 12 + "xxx" + "1" * 12, "111x1x1111x1111", "1111x1111x1x1111x1111"]
+    say = random.Random(5)
+    patterns += ["".join(say.choice("11111x") for _ in range(say.randrange(13, 40))) for _ in range(300)]
+    for k, pattern in enumerate(patterns):
+        item = prose(1000 + k, len(pattern))
+        text = " ".join(w if p == "1" else "other" for w, p in zip(item, pattern))
+        longest = max(b - a for a in range(len(pattern)) for b in range(a, len(pattern) + 1) if 5 * pattern[a:b].count("1") >= 4 * (b - a))
+        found = list(decontamination.SeedIndex([(1, " ".join(item))]).overlaps(pa.array([text])))
+        assert [n for _, _, _, n, _ in found] == [longest] * (longest >= 13), pattern
+
+
 def test_benchmark_in_slices(spark, corpus, monkeypatch):
     monkeypatch.setattr(decontamination, "SLICE", 2)
     items = [" ".join(prose(70 + k, 20)) for k in range(5)]

@@ -46,12 +46,12 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: What each kind of entity looks like; group 1, where there is one, is the part to replace.
 PATTERNS = {
     "email": r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "secret": r"""(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3})["']?([^\s"']{8,200})""",
+    "secret": r"""(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3})["']?([^\s"']{8,})""",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!-?\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3} ?\(\d{1,4}\) ?\d{3,4}[ -]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\.?\d)",
-    "access_key": r"\b(?:AKIA|ASIA|gh[pousr]_|xox[abp]-|sk-)([A-Za-z0-9-]{16,200})\b",
+    "access_key": r"\b(?:AKIA|ASIA|gh[pousr]_|xox[abp]-|sk-)([A-Za-z0-9_-]{16,})",
     "name": r"\b(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Господин|Госпожа)\.? ([^\W\d_]{2,40}(?: [A-ZÀ-ÖØ-ÞА-Я][^\W\d_]{1,40})?)",
 }
 #: A text without any of these has no entity of the kind.
@@ -60,6 +60,8 @@ NEEDS = {
     "access_key": ("AKIA", "ASIA", "ghp_", "gho_", "ghu_", "ghs_", "ghr_", "xoxa-", "xoxb-", "xoxp-", "sk-"),
 }
 ROUNDS = 6
+#: Bytes that every part of a permutation hashes anew; more are hashed once, so that long secrets take linear time.
+MOST_HASHED = 4096
 
 
 def permuted(values: list[int], sizes: list[int], key: bytes) -> list[int]:
@@ -68,6 +70,8 @@ def permuted(values: list[int], sizes: list[int], key: bytes) -> list[int]:
     for turn in range(ROUNDS):
         steady, moving = (range(half), range(half, len(values))) if turn % 2 else (range(half, len(values)), range(half))
         said = repr((turn, sizes, [values[i] for i in steady])).encode()
+        if len(said) > MOST_HASHED:
+            said = hashlib.blake2b(said, key=key).digest()
         shifts = b"".join(hashlib.blake2b(said, key=key, salt=n.to_bytes(4, "big")).digest() for n in range(len(moving) // 16 + 1))
         for n, i in enumerate(moving):
             values[i] = (values[i] + int.from_bytes(shifts[4 * n : 4 * n + 4], "big")) % sizes[i]

@@ -94,18 +94,21 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             F.regexp_count("t", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
             F.size(F.filter("words", lambda w: w.isin(STOP_WORDS))).alias("n_stop_words"),
-            F.size("lines").alias("n_lines"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+            F.length(F.array_join("lines", "")).alias("line_chars"),
+            F.length(F.array_join(F.array_distinct("lines"), "")).alias("distinct_line_chars"),
             F.transform(windows, lambda i: F.xxhash64(F.slice("words", i, WINDOW))).alias("hashes"),
         )
         .withColumn("n_repeat_words", repeated_words(F.col("hashes")).cast("long"))
+        .withColumn("dup_line_chars", F.col("line_chars") - F.col("distinct_line_chars"))
         .drop("hashes")
         .withColumns(
             {
                 "mean_word_chars": ratio("word_chars", "n_words"),
                 "symbols_per_word": ratio("n_symbols", "n_words"),
                 "stop_word_ratio": ratio("n_stop_words", "n_words"),
-                "dup_line_ratio": ratio("n_dup_lines", "n_lines"),
+                # By characters, so that a short line that stands twice doesn't outweigh long ones.
+                "dup_line_ratio": ratio("dup_line_chars", "line_chars"),
             }
         )
     )

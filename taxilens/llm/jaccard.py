@@ -115,14 +115,14 @@ def measure_sets(docs: DataFrame, buckets: int) -> DataFrame:
             owner = np.ascontiguousarray(every[:, 5:]).view("<u2").ravel()
             counted = (copies[at] > 1) & (owner != SEVERAL)
             ends = np.cumsum([len(p) for p in parts])
-            counts = [np.bincount(owner[a:b][counted[a:b]]).astype("<u2").tobytes() for a, b in zip([0, *ends], ends)]
+            counts = [np.bincount(owner[a:b][counted[a:b]]).astype("<u4").tobytes() for a, b in zip([0, *ends], ends)]
             rows = pd.concat([rows[rows["head"]], entries.assign(data=counts)])
         return rows[["chunk", "head", "data"]]
 
     def summed(rows: pd.DataFrame) -> pd.DataFrame:
         ids, node, size, shared = np.frombuffer(rows["data"][rows["head"]].iloc[0], "<i8").reshape(4, -1).copy()
         for data in rows["data"][~rows["head"]]:
-            more = np.frombuffer(data, "<u2")
+            more = np.frombuffer(data, "<u4")
             shared[: len(more)] += more
         return pd.DataFrame({"id": ids, "node": node, "n": size, "shared": shared})
 

@@ -55,6 +55,12 @@ def test_groups_equal_brute_force(corpus, copies, block, monkeypatch):
     assert sorted(map(tuple, jaccard.similar_groups(corpus(copies)).collect()), key=str) == groups_by_force(copies)
 
 
+def test_shared_shingles_of_a_very_long_text_are_all_counted(spark):
+    text = " ".join(map(str, range(70_000)))
+    docs = spark.createDataFrame([(1, text)], "id long, text string").unionAll(spark.createDataFrame([(2, text)], "id long, text string"))
+    assert [(r.n, r.shared) for r in jaccard.measure_sets(docs, 1).collect()] == [(69_996, 69_996)] * 2
+
+
 def test_one_document_of_each_group_stays(corpus):
     text = " ".join(prose(1, 50))
     docs = corpus([(3, text), (1, text), (2, "other words that are here alone"), (4, None), (None, "no id but some words of its own")])

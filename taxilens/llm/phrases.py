@@ -29,9 +29,11 @@ from taxilens.session import run_folder
 #: Units with a rank, and ranks along the side of a tile.
 RANKED, TILE = 16_384, 1_024
 #: Pairs that a task counts at once; a tile with at least a sixteenth as many of them as it has cells is counted densely.
-PAIRS, DENSE = 6_000_000, TILE * TILE // 16
+PAIRS, DENSE = 3_000_000, TILE * TILE // 16
 #: Bits of the table that tells rare units apart; a multiple of 32,768.
 BITS = 1 << 26
+#: Parts of a language that are ranked one by one before they are ranked together.
+PARTS = 64
 
 ENDS_PIECE = np.array([b in b".,;:!?\n\v\f\r" for b in range(256)])
 IN_WORD = np.array([b not in b" \t" for b in range(256)]) & ~ENDS_PIECE
@@ -198,8 +200,11 @@ def mine_phrases(
     for some in phrases:
         some = some.select("lang", "phrase", F.col("n").alias("a"), lowest_cut().alias("cut"))
         scored = some if scored is None else scored.unionAll(some)
-    best = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    ranked = scored.withColumn("rank", best).where(F.col("rank") <= per_language)
+    # First the best of each of some parts, so that few rows of a language meet in one task.
+    ranked = scored.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
+        ranked = ranked.withColumn("rank", place).where(F.col("rank") <= per_language)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score")
 
 

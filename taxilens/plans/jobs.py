@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilens.functions.calendar import calendar_parts
-from taxilens.operators import lookups, models, quality, reports, sketches
+from taxilens.operators import demand, lookups, models, quality, reports, sharing, sketches
 from taxilens.operators.cleaning import (
     clean_trips,
     cleaning_audit,
@@ -21,7 +21,7 @@ from taxilens.operators.cleaning import (
     with_districts,
 )
 from taxilens.operators.text import word_count
-from taxilens.plans import landing
+from taxilens.plans import landing, report_store
 from taxilens.plans.menu import run_menu_report
 from taxilens.plans.sql import district_whole_km
 from taxilens.session import run_folder
@@ -204,6 +204,12 @@ def run_lookup_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.lookup_request_counts(requests, clean(spark, data_dir))
 
 
+def run_lookup_answers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to every stored point-and-hour request as they stood when it was asked."""
+    requests = read_requests(spark, table_path(data_dir, "lookup_requests"))
+    return lookups.lookup_answers_as_of(requests, clean(spark, data_dir))
+
+
 def run_lookup_request_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips behind every stored point-and-hour request."""
     requests = read_requests(spark, table_path(data_dir, "lookup_requests"))
@@ -254,6 +260,41 @@ def run_peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.peak_trips_under_way(clean(spark, data_dir))
 
 
+def run_trip_lookup_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed trips, stored anew with those of one district and hour together."""
+    uri = run_folder(spark, "trip_lookup_layout")
+    landing.land_trips(trips(spark, data_dir), uri)
+    landing.lay_out_for_lookups(spark, uri)
+    return landing.read_landed(spark, uri)
+
+
+def run_trip_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four demand reports, answered from stored counts that are refreshed month by month."""
+    uri = run_folder(spark, "trip_report_refresh")
+    report_store.refresh_counts(trips(spark, data_dir), uri)
+    return report_store.stored_reports(spark, uri)
+
+
+def run_shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that could have shared a taxi with another, per start district and hour."""
+    return sharing.shareable_trips(clean(spark, data_dir))
+
+
+def run_pickup_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas where pickups crowd together, as places for taxis to wait."""
+    return demand.pickup_hot_spots(clean(spark, data_dir))
+
+
+def run_unusual_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per date, district and hour, with the hours flagged that are far from usual."""
+    return demand.unusual_demand(clean(spark, data_dir))
+
+
+def run_district_taxis_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxis that must stand in each district at midnight to serve the date's trips."""
+    return demand.district_taxis_needed(clean(spark, data_dir))
+
+
 def run_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible one-percent sample of the clean trips."""
     return sketches.trip_sample(trips(spark, data_dir), 0.01)

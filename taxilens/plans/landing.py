@@ -34,17 +34,15 @@ CLEAN_SCHEMA = T.StructType(
 
 
 _TABLE = "table-"
+#: Rows that a lookup reads or skips at once.
+LOOKUP_GROUP_ROWS = 20_000
 
 
-def land_trips(trips: DataFrame, uri: str) -> str:
-    """Clean ``trips`` and land them at ``uri``, partitioned by month, in place of the table before.
-
-    Returns the folder written. Clean rows with a null pickup time land in
-    the null-month partition.
-    """
-    spark, root = trips.sparkSession, uri.rstrip("/")
+def publish(rows: DataFrame, uri: str, partition_by: tuple[str, ...] = (), **options) -> str:
+    """Write ``rows`` as the table at ``uri``, in place of the one before; returns the folder written."""
+    spark, root = rows.sparkSession, uri.rstrip("/")
     name = f"{_TABLE}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    clean_trips(trips).write.mode("errorifexists").partitionBy("month").parquet(f"{root}/_{name}")
+    rows.write.mode("errorifexists").options(**options).partitionBy(*partition_by).parquet(f"{root}/_{name}")
     for old in list_children(spark, root):
         if old.startswith(_TABLE):
             rename_folder(spark, f"{root}/{old}", f"{root}/_{old}")
@@ -52,6 +50,27 @@ def land_trips(trips: DataFrame, uri: str) -> str:
     return f"{root}/{name}"
 
 
+def land_trips(trips: DataFrame, uri: str) -> str:
+    """Clean ``trips`` and land them at ``uri``, partitioned by month, in place of the table before.
+
+    Returns the folder written. Clean rows with a null pickup time land in
+    the null-month partition.
+    """
+    return publish(clean_trips(trips), uri, ("month",))
+
+
+def lay_out_for_lookups(spark: SparkSession, uri: str, rows_per_group: int = LOOKUP_GROUP_ROWS) -> str:
+    """Store the landed table at ``uri`` anew, so that a point-and-hour lookup reads little beside its answer.
+
+    Within each month, trips lie in order of start district and hour. A Parquet reader knows the lowest and
+    highest value of every row group and page, and skips those of other districts and hours. Pickup time comes last
+    in the order, so a busy district and hour is dealt out over several tasks. All rows stay as they are.
+    """
+    order = ["month", "district_start", "hour", "pickup_datetime"]
+    rows = read_landed(spark, uri).repartitionByRange(*order).sortWithinPartitions(*order)
+    return publish(rows, uri, ("month",), **{"parquet.block.row.count.limit": rows_per_group, "parquet.page.row.count.limit": rows_per_group})
+
+
 def latest_version(spark: SparkSession, uri: str) -> str:
     """The newest completely written table at ``uri``, also while a run is changing over."""
     root = uri.rstrip("/")
@@ -63,7 +82,7 @@ def latest_version(spark: SparkSession, uri: str) -> str:
 
 
 def read_landed(spark: SparkSession, uri: str) -> DataFrame:
-    """The landed clean-trip table , columns in clean-trip order."""
+    """The landed clean-trip table, columns in clean-trip order."""
     return spark.read.schema(CLEAN_SCHEMA).parquet(latest_version(spark, uri)).select(*CLEAN_COLUMNS)
 
 

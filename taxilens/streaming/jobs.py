@@ -48,6 +48,7 @@ from taxilens.streaming.decode import (
     enrich,
     pickup_is_known,
 )
+from taxilens.streaming.trip_state import read_current_trips, start_current_trips
 
 # Counters kept by the live top-points summary: estimates are low by at most N / 2001.
 TOP_POINTS_CAPACITY = 2000
@@ -364,24 +365,6 @@ def start_trip_board(lines: DataFrame, output: str, checkpoint: str, trigger: st
     return start_snapshots(counts, output, checkpoint, derive=derive, trigger=trigger)
 
 
-def start_current_trips(lines: DataFrame, output: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """One current record per trip id: corrections replace it, lines sent again change nothing.
-
-    The state keeps every distinct good line with the first ``seq`` it came
-    under, since an old version may be sent again at any time. A trip's record is the
-    line that was new last.
-    """
-    good = decode_trips(lines, keep=("seq", "value"), reason=True).where(F.col("reason").isNull())
-    first_seen = good.groupBy("value").agg(F.min("seq").alias("seq"))
-
-    def derive(batch: DataFrame) -> DataFrame:
-        trips = decode_trips(batch, isolate=True)
-        latest = trips.groupBy("id").agg(F.max_by(F.struct("seq", *TRIP_COLUMNS), "seq").alias("trip"))
-        return latest.select("trip.*")
-
-    return start_snapshots(first_seen, output, checkpoint, derive=derive, trigger=trigger)
-
-
 def start_lookup_request_counts(
     lines: DataFrame,
     requests: DataFrame,
@@ -675,7 +658,8 @@ def run_live_trip_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_current_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record of every trip in the feed."""
-    return _snapshot(spark, _run(spark, data_dir, "stream_current_trips", start_current_trips), f"seq bigint, {_TRIP_FIELDS}")
+    output = _run(spark, data_dir, "stream_current_trips", start_current_trips)
+    return read_current_trips(spark, output) if exists(spark, output) else spark.createDataFrame([], f"seq bigint, {_TRIP_FIELDS}")
 
 
 def run_stream_lookup_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -779,6 +763,10 @@ SELECT r.request_id, r.district,
        CASE WHEN r.district IS NULL OR r.hour IS NULL THEN NULL ELSE coalesce(c.n, 0) END AS trips
 FROM requests r LEFT JOIN counts c ON c.district = r.district AND c.hour = r.hour"""
 )
+# The last of each trip's different good lines, each taken where it first came.
+STREAM_CURRENT_TRIPS_SQL = f"""WITH firsts AS (SELECT min(seq) AS seq FROM trip_feed GROUP BY value)
+SELECT * FROM ({DECODED_FEED_SQL}) WHERE seq IN (SELECT seq FROM firsts) AND seq NOT IN (SELECT seq FROM ({QUARANTINE_SQL}))
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1"""
 FEED_QUARANTINE_SQL = QUARANTINE_SQL
 FEED_LANDING_SQL = (
     f"SELECT * FROM ({DECODED_FEED_SQL}) WHERE seq NOT IN (SELECT seq FROM ({QUARANTINE_SQL}))"

@@ -5,8 +5,8 @@ import os
 import pytest
 
 from compare import assert_same_rows, duck
-from taxilens.operators import cleaning, lookups, quality, reports, text
-from taxilens.plans import jobs, landing, sql
+from taxilens.operators import cleaning, demand, lookups, quality, reports, sharing, text
+from taxilens.plans import jobs, landing, report_store, sql
 from taxilens.streaming import jobs as stream_jobs
 
 CASES = {
@@ -77,6 +77,14 @@ CASES = {
     ),
     "feed_quarantine": (stream_jobs.run_feed_quarantine, stream_jobs.FEED_QUARANTINE_SQL),
     "feed_landing": (stream_jobs.run_feed_landing, stream_jobs.FEED_LANDING_SQL),
+    "stream_current_trips": (stream_jobs.run_stream_current_trips, stream_jobs.STREAM_CURRENT_TRIPS_SQL),
+    "shareable_trips": (jobs.run_shareable_trips, sharing.SHAREABLE_TRIPS_SQL),
+    "lookup_answers_as_of": (jobs.run_lookup_answers_as_of, lookups.LOOKUP_ANSWERS_AS_OF_SQL),
+    "trip_lookup_layout": (jobs.run_trip_lookup_layout, cleaning.CLEAN_TRIPS_SQL),
+    "trip_report_refresh": (jobs.run_trip_report_refresh, report_store.TRIP_REPORTS_SQL),
+    "pickup_hot_spots": (jobs.run_pickup_hot_spots, demand.PICKUP_HOT_SPOTS_SQL),
+    "unusual_demand": (jobs.run_unusual_demand, demand.UNUSUAL_DEMAND_SQL),
+    "district_taxis_needed": (jobs.run_district_taxis_needed, demand.DISTRICT_TAXIS_NEEDED_SQL),
 }
 
 ORDERED = {"daily_district_counts": reports.DAILY_DISTRICT_COUNTS_SQL, "weekend_hourly_counts": reports.WEEKEND_HOURLY_COUNTS_SQL}

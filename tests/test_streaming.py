@@ -278,7 +278,11 @@ def test_current_trips_keep_corrections_and_ignore_lines_sent_again(spark, scrat
     first, corrected = GOOD, GOOD.replace(",600", ",700")
     other = GOOD.replace(GOOD.split(",")[0], "other", 1)
     parts = [[(1, HEADER_LINE), (2, first), (3, other)], [(4, corrected), (5, "broken")], [(6, first), (7, other), (8, corrected)]]
-    _feed_files(spark, f"{scratch}/feed", parts)
-    sj.await_completion(sj.start_current_trips(read_feed_stream(spark, f"{scratch}/feed", 1), f"{scratch}/now", f"{scratch}/now_ck"))
-    got = {r.id: (r.seq, r.trip_duration) for r in sj.read_latest(spark, f"{scratch}/now").collect()}
+    now, ck = f"{scratch}/now", f"{scratch}/now_ck"
+    for known in (1, 3):  # stopped after the first file, then started again
+        _feed_files(spark, f"{scratch}/feed", parts[:known])
+        sj.await_completion(sj.start_current_trips(read_feed_stream(spark, f"{scratch}/feed", 1), now, ck))
+    got = {r.id: (r.seq, r.trip_duration) for r in sj.read_current_trips(spark, now).collect()}
     assert got == {GOOD.split(",")[0]: (4, 700), "other": (3, 600)}
+    written = spark.read.parquet(now)
+    assert sorted(r.seq for r in written.collect()) == [2, 3, 4]  # only trips that changed

@@ -117,10 +117,12 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = TEXT_RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Measures and verdict per document, with the names of the rules it fails."""
     base_failed = too_short_or_repetitive()
-    return measured(docs, text_col).select(
+    verdict = F.struct(
         F.col(f"doc.{id_col}").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & passes(rules)).alias("kept"), failed_names(rules).alias("failed_rules"),
     )
+    # A caller's filter stops at the generator; below it, it would compute every measure anew.
+    return measured(docs, text_col).select(F.inline(F.array(verdict)))
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = TEXT_RULES, text_col: str = "text") -> DataFrame:

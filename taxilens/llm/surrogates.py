@@ -9,7 +9,8 @@ their check digit right (or wrong), given names stay given names of their gender
 ``shared_surrogates`` checks a result for surrogates that stand for several entities.
 
 Found are e-mail addresses, phone numbers, card numbers, IPv4 addresses, US social security
-numbers, access keys with a known prefix, secrets after a word such as token or password, and names after a title.
+numbers, access keys with a known prefix, secrets after a word such as token or password, and names after a title
+together with all other places where a text has a part of such a name. Digits without a break count as a card only with a valid check digit.
 Null texts stay null and empty ones empty. Rows are independent: repeated rows get equal
 results. Other input columns are ignored.
 """
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -94,6 +96,11 @@ def check_digit(digits: str) -> int:
     return -sum(d // 10 + d % 10 for d in doubled) % 10
 
 
+def is_entity(kind: str, found: str) -> bool:
+    """Whether a match is what it looks like: time stamps and article numbers are as long as card numbers."""
+    return kind != "card" or not found.isdecimal() or int(found[-1]) == check_digit(found[:-1])
+
+
 def card_surrogate(card: str, key: bytes) -> str:
     digits = re.sub(r"\D", "", card)
     body = reshaped(digits[:-1], key)
@@ -147,7 +154,11 @@ class Replacer:
                 continue
             for match in pattern.finditer(text):
                 start, end = match.span(match.re.groups)
-                taken.append((start, len(taken), end, kind))
+                if is_entity(kind, text[start:end]):
+                    taken.append((start, len(taken), end, kind))
+        if names := {word for start, _, end, kind in taken if kind == "name" for word in text[start:end].split(" ") if word[0].isupper()}:
+            mentions = re.finditer(rf"(?<!\w)(?:{'|'.join(sorted(names, key=len, reverse=True))})(?!\w)", text)
+            taken += [(match.start(), len(taken), match.end(), "name") for match in mentions]
         position, out = 0, []
         for start, _, end, kind in sorted(taken):
             if start < position:
@@ -187,5 +198,9 @@ def shared_surrogates(originals: DataFrame, replaced: DataFrame) -> DataFrame:
 
 
 def run_surrogates(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document with personal data replaced, under the key that the session names in taxilens.surrogates.key."""
-    return replace_entities(spark.read.parquet(f"{tables}/documents.parquet"), spark.conf.get("taxilens.surrogates.key", "taxilens"))
+    """Every document with personal data replaced, under the key that the session names in taxilens.surrogates.key.
+
+    Without one, a key is drawn for this run alone, and nobody can undo the replacements.
+    """
+    key = spark.conf.get("taxilens.surrogates.key", None) or secrets.token_hex(32)
+    return replace_entities(spark.read.parquet(f"{tables}/documents.parquet"), key)

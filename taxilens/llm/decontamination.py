@@ -36,9 +36,22 @@ LEAST, PENALTY = 13, 4
 #: Benchmark items sent to the tasks at once.
 SLICE = 20_000
 
+#: Words that any seed spans. The same hash again within as many words means that the text repeats itself there.
+SPAN = max(seed[-1] for seed in SEEDS) + 1
+
 IN_WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 
 
+def ends_of_repeats(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """All (hash, place) pairs in order, but of a hash that repeats at short distances only the first and last place.
+
+    A stretch that says one thing over and over would otherwise match itself at every shift.
+    """
+    order = np.lexsort((places, hashes))
+    near = (np.diff(hashes[order]) == 0) & (np.diff(places[order]) <= SPAN)
+    return order[~(np.append(False, near) & np.append(near, False))] if len(order) else order
+
+
 class SeedIndex:
     """Seed hashes of some benchmark items, with the items' words for verification."""
 
@@ -53,7 +66,7 @@ class SeedIndex:
             at = np.flatnonzero(self.inside(self.bounds, seed[-1]))
             hashes.append(window_hashes(self.words, seed)[at] + np.uint64(k))
             places.append(at)
-        order = np.argsort(np.concatenate(hashes), kind="stable")
+        order = ends_of_repeats(np.concatenate(hashes), np.concatenate(places))
         self.hashes, self.places = np.concatenate(hashes)[order], np.concatenate(places)[order]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.hashes >> np.uint64(44)] = True
@@ -78,7 +91,9 @@ class SeedIndex:
                 hashes = window_hashes(words.hashes, seed) + np.uint64(k)
                 at = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
                 low, high = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
-                for place, a, b in zip(at[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist()):
+                hit = np.flatnonzero(high > low)
+                hit = hit[ends_of_repeats(low[hit], at[hit])]
+                for place, a, b in zip(at[hit].tolist(), low[hit].tolist(), high[hit].tolist()):
                     found.update((place - int(q), int(np.searchsorted(self.bounds, q, "right")) - 1, int(np.searchsorted(words.bounds, place, "right")) - 1) for q in self.places[a:b])
             for shift, item, text in sorted(found):
                 if overlap := self.verified(words, shift, item, text):

@@ -271,11 +271,21 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id, columns unchanged."""
-    folder = run_folder(docs.sparkSession, "jaccard_kept")
-    similar_groups(docs, id_col, text_col).where("doc_id <> component_id").select("doc_id").distinct().write.parquet(folder)
-    dropped = docs.sparkSession.read.parquet(folder).withColumnRenamed("doc_id", "dropped_id")
-    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    """``docs`` with exactly one row of each component, columns unchanged: the one with the smallest id.
+
+    Rows are told apart by a number of their own, so repeated ids and null ids make no difference. A row with an id is
+    preferred to one without.
+    """
+    spark = docs.sparkSession
+    folder = run_folder(spark, "jaccard_kept")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(f"{folder}/numbered")
+    numbered = spark.read.parquet(f"{folder}/numbered")
+    texts = numbered.select("row", F.col(f"doc.{id_col}").alias("id"), F.col(f"doc.{text_col}").alias("text"))
+    similar_groups(texts, "row").where("n_shingles > 0").select(F.col("doc_id").alias("row"), "component_id").write.parquet(f"{folder}/groups")
+    members = spark.read.parquet(f"{folder}/groups").join(texts.select("row", "id"), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("first"))
+    members.select("row", "component_id").join(first, "component_id").where("row <> first").select("row").write.parquet(f"{folder}/dropped")
+    return numbered.join(spark.read.parquet(f"{folder}/dropped"), "row", "left_anti").select("doc.*")
 
 
 def run_jaccard_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -68,6 +68,13 @@ def test_one_document_of_each_group_stays(corpus):
     assert kept.columns == docs.columns and sorted((r.doc_id for r in kept.collect()), key=str) == [1, 2, 4, None]
 
 
+def test_exactly_one_row_of_each_group_stays_whatever_the_ids(corpus):
+    one, two = " ".join(prose(1, 50)), " ".join(prose(2, 50))
+    docs = corpus([(1, one), (1, one), (None, one), (1, two), (None, two), (None, "rows without"), (None, None), (None, None)])
+    kept = sorted(((r.doc_id, r.text) for r in jaccard.keep_one_of_each(docs).collect()), key=str)
+    assert kept == sorted([(1, one), (1, two), (None, "rows without"), (None, None), (None, None)], key=str)
+
+
 def test_divide_skip_counts():
     say = random.Random(0)
     for _ in range(200):
@@ -143,6 +150,16 @@ def test_no_stretch_with_four_of_five_equal_words_is_lost():
         assert [n for _, _, _, n, _ in found] == [longest] * (longest >= 13), pattern
 
 
+def test_texts_that_say_one_thing_over_and_over(spark, corpus):
+    # Made-up texts: one word, and a line of three words, repeated many times.
+    benchmark = spark.createDataFrame([(1, "so " * 200 + "it ends here"), (2, "row your boat " * 30)], "item_id long, text string")
+    docs = corpus([(1, "so " * 100_000 + "it ends here"), (2, "row your boat " * 20_000), (3, "so " * 12), (4, "other words")])
+    longest = {}
+    for r in decontamination.find_leaks(docs, benchmark).collect():
+        longest[r.doc_id, r.item_id] = max(longest.get((r.doc_id, r.item_id), 0), r.n_equal)
+    assert longest == {(1, 1): 203, (2, 2): 90}
+
+
 def test_benchmark_in_slices(spark, corpus, monkeypatch):
     monkeypatch.setattr(decontamination, "SLICE", 2)
     items = [" ".join(prose(70 + k, 20)) for k in range(5)]

@@ -1,7 +1,8 @@
 """Token ids of whole texts as packed bytes, from a tokenizer file of the tokenizers library.
 
 Vocabularies cut text at white space before anything else, so a text is encoded
-chunk by chunk and each distinct chunk goes through the library once a worker.
+chunk by chunk and each distinct chunk goes through the library once a worker. Special
+strings are found before that, so a text that holds one is encoded in one piece.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(
     rf" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?=[{SPACE}.,;:!?]|\Z)| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
+LETTERS = [c for c in map(chr, range(256)) if c.isalpha() and c not in "ªµº"]
+PLAIN_WORD = re.compile(f" ?[{''.join(LETTERS)}]+")
 #: Chunks after which a new generation of the cache begins (two are kept), and texts encoded at once.
 CACHED, AT_ONCE = 450_000, 64
 
@@ -32,13 +35,28 @@ class PackedEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.typecode = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.dtype = np.dtype(self.typecode)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # How the vocabulary writes Latin letters, and a space before them, when it comes to merging.
+        self.written = str.maketrans({letter: self.prepared(letter) for letter in LETTERS})
+        self.space = self.prepared(" a").removesuffix("a")
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def prepared(self, word: str) -> str:
+        normalizer = self.tokenizer.normalizer
+        [(piece, _)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(word) if normalizer else word)
+        return piece
+
     def learn(self, chunks: set[str]) -> None:
         """Remember the packed ids of chunks, from the older generation of the cache or the library."""
         self.known.update([(c, self.older[c]) for c in chunks if c in self.older])
-        new = [c for c in chunks if c not in self.older]
+        new, merge = [], self.tokenizer.model.tokenize
+        for chunk in chunks.difference(self.older):
+            if PLAIN_WORD.fullmatch(chunk):  # one piece for the vocabulary, so only the merging is left to do
+                written = self.space + chunk[1:].translate(self.written) if chunk[0] == " " else chunk.translate(self.written)
+                self.known[chunk] = array(self.typecode, [token.id for token in merge(written)]).tobytes()
+            else:
+                new.append(chunk)
         for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[chunk] = array(self.typecode, encoding.ids).tobytes()
 
@@ -47,10 +65,13 @@ class PackedEncoder:
         for some in range(0, len(texts), AT_ONCE):
             if len(self.known) > CACHED:
                 self.known, self.older = {}, self.known
-            cut = [CHUNKS.findall(text or "") for text in texts[some : some + AT_ONCE]]
-            self.learn(set().union(*cut).difference(self.known))
-            for chunks in cut:
-                yield b"".join(map(self.known.__getitem__, chunks))
+            cut = [None if any(s in (text or "") for s in self.special) else CHUNKS.findall(text or "") for text in texts[some : some + AT_ONCE]]
+            self.learn(set().union(*filter(None, cut)).difference(self.known))
+            for text, chunks in zip(texts[some : some + AT_ONCE], cut):
+                if chunks is None:
+                    yield array(self.typecode, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+                else:
+                    yield b"".join(map(self.known.__getitem__, chunks))
 
 
 @lru_cache(1)

@@ -6,7 +6,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from taxilens.llm import components, decontamination, jaccard, repeated_bytes
@@ -137,17 +136,21 @@ def test_leaks_with_replaced_words(spark, corpus, odd_rows):
     assert clean.columns == docs.columns and clean.count() == docs.count() - 3
 
 
-def test_no_stretch_with_four_of_five_equal_words_is_lost():
+def test_no_stretch_with_four_of_five_equal_words_is_lost(spark, corpus):
     # Made-up patterns of replaced words (x): near an end, side by side, and spread so that few masks fit between.
     patterns = ["11x" + "1" * 12, "x" + "1" * 12, "1" * 12 + "xxx" + "1" * 12, "111x1x1111x1111", "1111x1111x1x1111x1111"]
     say = random.Random(5)
     patterns += ["".join(say.choice("11111x") for _ in range(say.randrange(13, 40))) for _ in range(300)]
+    items = [prose(1000 + k, len(pattern)) for k, pattern in enumerate(patterns)]
+    texts = [" ".join(w if p == "1" else "other" for w, p in zip(*pair)) for pair in zip(items, patterns)]
+    expected = {}
     for k, pattern in enumerate(patterns):
-        item = prose(1000 + k, len(pattern))
-        text = " ".join(w if p == "1" else "other" for w, p in zip(item, pattern))
         longest = max(b - a for a in range(len(pattern)) for b in range(a, len(pattern) + 1) if 5 * pattern[a:b].count("1") >= 4 * (b - a))
-        found = list(decontamination.SeedIndex([(1, " ".join(item))]).overlaps(pa.array([text])))
-        assert [n for _, _, _, n, _ in found] == [longest] * (longest >= 13), pattern
+        if longest >= 13:
+            expected[k, k] = longest
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(corpus(enumerate(texts)), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.n_words for r in found} == expected and len(found) == len(expected)
 
 
 def test_texts_that_say_one_thing_over_and_over(spark, corpus):
@@ -160,14 +163,23 @@ def test_texts_that_say_one_thing_over_and_over(spark, corpus):
     assert longest == {(1, 1): 203, (2, 2): 90}
 
 
-def test_benchmark_in_slices(spark, corpus, monkeypatch):
-    monkeypatch.setattr(decontamination, "SLICE", 2)
-    items = [" ".join(prose(70 + k, 20)) for k in range(5)]
-    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
-    docs = corpus([(i, "so " + t) for i, t in enumerate(items)] + [(9, "clean")])
-    assert sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()) == [(i, i) for i in range(5)]
+def test_short_equal_texts_beside_each_other(spark, corpus):
+    # Texts of twelve words or fewer must not count as one text that repeats itself.
+    item = " ".join(prose(70, 8))
+    others = [" ".join(prose(71 + k, 20)) for k in range(4)]
+    benchmark = spark.createDataFrame([(0, item), (1, item + "!"), (2, item + "?"), *((3 + k, t) for k, t in enumerate(others))], "item_id long, text string").coalesce(1)
+    docs = corpus([(i, item + "." * i) for i in range(5)] + [(9, "clean"), (None, "so " + others[2])]).coalesce(1)
+    expected = {(i, k) for i in range(5) for k in range(3)} | {(None, 5)}
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == expected
     assert [r.doc_id for r in decontamination.drop_leaks(docs, benchmark).collect()] == [9]
+
+
+def test_empty_benchmark_or_documents(spark, corpus):
+    benchmark = spark.createDataFrame([(1, " ".join(prose(70, 20)))], "item_id long, text string")
+    docs = corpus([(1, " ".join(prose(70, 20)))])
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
+    assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
+    assert decontamination.drop_leaks(docs, benchmark.limit(0)).count() == 1
 
 
 def test_empty_tables(corpus):

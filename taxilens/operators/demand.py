@@ -1,4 +1,4 @@
-"""Where and when taxis are wanted: hot spots of pickups, unusual hours, and taxis needed at midnight."""
+"""Where and when taxis are wanted: hot spots of pickups, busy periods, unusual hours, and taxis needed at midnight."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from taxilens.operators.reports import MAX_TRIP_HOURS
 
 #: Cells to a degree, and the part of all pickups (one in so many) that makes a cell busy.
 CELLS_PER_DEGREE, BUSY_SHARE = 200, 200
+#: A pickup belongs to the same busy period as the one before if it follows within this time.
+BUSY_GAP = "30 minutes"
 
 
 def joined_cells(cells: set[tuple[int, int]]) -> dict[tuple[int, int], tuple[int, int]]:
@@ -48,6 +50,39 @@ def pickup_hot_spots(clean: DataFrame, per_degree: int = CELLS_PER_DEGREE, share
     )
 
 
+def pickups_by_slot(trips: DataFrame, gap: str = BUSY_GAP) -> DataFrame:
+    """Each trip id's first and last pickup per exact point and slot of time, as long as ``gap``.
+
+    Works on a table and on a stream alike, where this is the state: a row per id, spread over all tasks however busy
+    its point is. Trips without id or pickup time are left out.
+    """
+    known = trips.where(F.col("id").isNotNull() & F.col("pickup_datetime").isNotNull())
+    slots = known.select("pickup_longitude", "pickup_latitude", F.window("pickup_datetime", gap)["start"].alias("slot"), "id", "pickup_datetime")
+    return slots.groupBy("pickup_longitude", "pickup_latitude", "slot", "id").agg(
+        F.min("pickup_datetime").alias("first_pickup"), F.max("pickup_datetime").alias("last_pickup")
+    )
+
+
+def busy_periods(pickups: DataFrame, gap: str = BUSY_GAP, least: int = 2) -> DataFrame:
+    """Unbroken runs of pickups at one point with at least ``least`` different trip ids, from ``pickups_by_slot``.
+
+    Two pickups in one slot always belong together, so only the slots of a point are put in order of time: 48 a day at
+    most, whatever the number of trips. Several rows of one id and slot are taken together.
+    """
+    point = ["pickup_longitude", "pickup_latitude"]
+    slots = pickups.groupBy(*point, "slot").agg(F.min("first_pickup").alias("first"), F.max("last_pickup").alias("last"))
+    in_order = Window.partitionBy(*point).orderBy("slot")
+    follows = F.col("first") <= F.lag("last").over(in_order) + F.expr(f"INTERVAL '{gap}'")
+    starts = slots.select(*point, "slot", F.when(~F.coalesce(follows, F.lit(False)), F.col("first")).alias("start"))
+    runs = starts.select(*point, "slot", F.last("start", ignorenulls=True).over(in_order).alias("period_start"))
+    return (
+        pickups.join(runs, [*point, "slot"])
+        .groupBy(*point, "period_start")
+        .agg(F.max("last_pickup").alias("period_end"), F.count_distinct("id").alias("trips"))
+        .where(F.col("trips") >= least)
+    )
+
+
 def unusual_demand(clean: DataFrame, least_spread: float = 1.0, far: float = 5.0) -> DataFrame:
     """Trips per date, district and hour beside what is usual for that weekday, with hours far from it flagged.
 

@@ -34,6 +34,7 @@ from taxilens.functions.calendar import instant_wall_clock, wall_clock_instant
 from taxilens.functions.geo import quadrant
 from taxilens.operators import reports
 from taxilens.operators.cleaning import FENCE_SQL, clean_trips
+from taxilens.operators.demand import busy_periods, pickups_by_slot
 from taxilens.operators.lookups import answer_requests, distinct_requests
 from taxilens.operators.sketches import approx_distinct, merge_heavy_hitters
 from taxilens.schema import TRIP_COLUMNS, TRIP_SCHEMA
@@ -506,6 +507,27 @@ def start_watermarked_hourly_counts(
     return start_each_batch(counts, upsert, checkpoint, "update", trigger)
 
 
+def start_busy_periods(lines: DataFrame, output: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Unbroken runs of pickups at one point, kept current however late a line comes.
+
+    The state knows each trip's pickups per point and half hour, so lines sent again change nothing. What a trigger
+    changed there is added to ``output/pickups``, in a folder of its own that a replay writes anew. The periods are then
+    worked out from all of them, as a late line can join two periods, and replace those in ``output/periods``;
+    ``read_latest`` reads them.
+    """
+    pickups = pickups_by_slot(clean_trips(decoded(lines, filtered=True)))
+    versions = _Versions(f"{output}/periods")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(_batch_folder(f"{output}/pickups", batch_id))
+        known = spark.read.parquet(f"{output}/pickups").where(F.col("batch_id") <= batch_id)
+        busy_periods(known).write.mode("overwrite").parquet(_batch_folder(f"{output}/periods", batch_id))
+        versions.wrote(spark, batch_id)
+
+    return start_each_batch(pickups, publish, checkpoint, "update", trigger)
+
+
 # ---------------------------------------------------------------- validation and landing
 
 
@@ -662,6 +684,13 @@ def run_stream_current_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current_trips(spark, output) if exists(spark, output) else spark.createDataFrame([], f"seq bigint, {_TRIP_FIELDS}")
 
 
+def run_stream_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each pickup point was busy: unbroken runs of pickups by at least two trips."""
+    output = _run(spark, data_dir, "stream_busy_periods", start_busy_periods)
+    schema = "pickup_longitude double, pickup_latitude double, period_start timestamp_ntz, period_end timestamp_ntz, trips bigint"
+    return _snapshot(spark, f"{output}/periods", schema)
+
+
 def run_stream_lookup_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live answers to every stored point-and-hour request."""
     requests = read_requests(spark, table_path(data_dir, "lookup_requests"))
@@ -742,6 +771,13 @@ STREAM_DAILY_WINDOW_COUNTS_SQL = _over_enriched(
 STREAM_CLEAN_HOURLY_COUNTS_SQL = _over_enriched(
     f"SELECT hour, count(*) AS trips FROM enriched WHERE {FENCE_SQL} AND round_even(distance_km, 3) > 0 GROUP BY ALL"
 )
+STREAM_BUSY_PERIODS_SQL = _over_enriched(
+    f"""SELECT pickup_longitude, pickup_latitude, min(pickup_datetime) AS period_start, max(pickup_datetime) AS period_end, count(DISTINCT id) AS trips
+FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY pickup_longitude, pickup_latitude ORDER BY pickup_datetime) AS period
+      FROM (SELECT *, pickup_datetime > lag(pickup_datetime) OVER (PARTITION BY pickup_longitude, pickup_latitude ORDER BY pickup_datetime) + INTERVAL 30 MINUTES AS starts
+            FROM enriched WHERE {FENCE_SQL} AND round_even(distance_km, 3) > 0 AND id IS NOT NULL AND pickup_datetime IS NOT NULL))
+GROUP BY pickup_longitude, pickup_latitude, period HAVING count(DISTINCT id) >= 2"""
+)
 STREAM_LOOKUP_REQUEST_COUNTS_SQL = _over_enriched(
     """, counts AS (
     SELECT CASE WHEN pickup_longitude IS NULL OR pickup_latitude IS NULL OR isnan(pickup_longitude) OR isnan(pickup_latitude) THEN NULL

@@ -286,3 +286,20 @@ def test_current_trips_keep_corrections_and_ignore_lines_sent_again(spark, scrat
     assert got == {GOOD.split(",")[0]: (4, 700), "other": (3, 600)}
     written = spark.read.parquet(now)
     assert sorted(r.seq for r in written.collect()) == [2, 3, 4]  # only trips that changed
+
+
+def test_late_lines_join_busy_periods_across_a_restart(spark, scratch):
+    # Made-up feed lines: trips at one point, given as id and minutes after noon.
+    line = lambda name, minute: GOOD.replace("id1", name, 1).replace("2025-01-06 18:05:00", str(dt.datetime(2025, 1, 6, 12) + dt.timedelta(minutes=minute)), 1)
+    parts = [
+        [(1, line("a", 0)), (2, line("b", 30)), (3, line("c", 100)), (4, line("d", 125)), (5, line("alone", 300)), (6, line("alone", 310))],
+        [(7, line("a", 0)), (8, line("e", 60))],  # e follows b
+        [(9, line("f", 80)), (10, "broken"), (11, line("b", 70))],  # f fills the gap
+    ]
+    output, ck, found = f"{scratch}/busy", f"{scratch}/busy_ck", []
+    for known in (1, 2, 3):  # stopped after each file, then started again
+        _feed_files(spark, f"{scratch}/feed", parts[:known])
+        sj.await_completion(sj.start_busy_periods(read_feed_stream(spark, f"{scratch}/feed", 1), output, ck))
+        minutes = lambda t: int((t - dt.datetime(2025, 1, 6, 12)).total_seconds() / 60)
+        found.append(sorted((minutes(r.period_start), minutes(r.period_end), r.trips) for r in sj.read_latest(spark, f"{output}/periods").collect()))
+    assert found == [[(0, 30, 2), (100, 125, 2)], [(0, 60, 3), (100, 125, 2)], [(0, 125, 6)]]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxilens.schema import FEED_SCHEMA
+from taxilens.schema import FEED_SCHEMA, REQUEST_SCHEMA
 from taxilens.session import stream_path
 
 
@@ -25,6 +25,16 @@ def read_feed_stream(
     return reader.parquet(stream_path(spark, path))
 
 
+def read_request_stream(
+    spark: SparkSession, path: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream stored point-and-hour requests from Parquet files at ``path``."""
+    reader = spark.readStream.schema(REQUEST_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(stream_path(spark, path))
+
+
 def read_text_stream(
     spark: SparkSession, path: str, files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -39,7 +39,7 @@ from taxilens.operators.lookups import answer_requests, distinct_requests
 from taxilens.operators.sketches import approx_distinct, merge_heavy_hitters
 from taxilens.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from taxilens.session import exists, list_children, remove_folder, run_folder
-from taxilens.sources.feed import read_feed_stream
+from taxilens.sources.feed import read_feed_stream, read_request_stream
 from taxilens.sources.tables import read_requests, table_path
 from taxilens.streaming.decode import (
     DECODED_FEED_SQL,
@@ -49,6 +49,7 @@ from taxilens.streaming.decode import (
     enrich,
     pickup_is_known,
 )
+from taxilens.streaming.request_matches import read_requests_met, start_request_matches
 from taxilens.streaming.trip_state import read_current_trips, start_current_trips
 
 # Counters kept by the live top-points summary: estimates are low by at most N / 2001.
@@ -691,6 +692,15 @@ def run_stream_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return _snapshot(spark, f"{output}/periods", schema)
 
 
+def run_stream_requests_met(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request, the trips that started in its district within an hour of asking."""
+    requests = read_request_stream(spark, table_path(data_dir, "lookup_requests"), FILES_PER_TRIGGER)
+    output = _run(spark, data_dir, "stream_requests_met", lambda lines, out, ck: start_request_matches(lines, requests, out, ck))
+    if not exists(spark, output):
+        return spark.createDataFrame([], "request_id bigint, district int, trips bigint, first_pickup timestamp_ntz")
+    return read_requests_met(spark, output)
+
+
 def run_stream_lookup_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live answers to every stored point-and-hour request."""
     requests = read_requests(spark, table_path(data_dir, "lookup_requests"))
@@ -799,6 +809,26 @@ SELECT r.request_id, r.district,
        CASE WHEN r.district IS NULL OR r.hour IS NULL THEN NULL ELSE coalesce(c.n, 0) END AS trips
 FROM requests r LEFT JOIN counts c ON c.district = r.district AND c.hour = r.hour"""
 )
+STREAM_REQUESTS_MET_SQL = _over_enriched(
+    f""", trips AS (
+    SELECT e.id, e.pickup_datetime,
+           CASE WHEN pickup_longitude > -73.9784855::DOUBLE AND pickup_latitude > 40.729003::DOUBLE THEN 1
+                WHEN pickup_latitude > 40.729003::DOUBLE THEN 2
+                WHEN pickup_longitude > -73.9784855::DOUBLE THEN 3 ELSE 4 END AS district
+    FROM enriched e JOIN trip_feed f USING (seq)
+    WHERE {FENCE_SQL} AND round_even(distance_km, 3) > 0 AND e.id IS NOT NULL AND f.received_at <= e.pickup_datetime + INTERVAL 24 HOURS
+), requests AS (
+    SELECT request_id, asked_at,
+           CASE WHEN longitude IS NULL OR latitude IS NULL OR isnan(longitude) OR isnan(latitude) THEN NULL
+                WHEN longitude > -73.9784855::DOUBLE AND latitude > 40.729003::DOUBLE THEN 1
+                WHEN latitude > 40.729003::DOUBLE THEN 2
+                WHEN longitude > -73.9784855::DOUBLE THEN 3 ELSE 4 END AS district
+    FROM (SELECT DISTINCT ON (request_id) * FROM lookup_requests)
+)
+SELECT r.request_id, r.district, CASE WHEN r.district IS NOT NULL THEN count(DISTINCT t.id) END AS trips, min(t.pickup_datetime) AS first_pickup
+FROM requests r LEFT JOIN trips t ON t.district = r.district AND t.pickup_datetime BETWEEN r.asked_at AND r.asked_at + INTERVAL 1 HOUR
+GROUP BY r.request_id, r.district"""
+)
 # The last of each trip's different good lines, each taken where it first came.
 STREAM_CURRENT_TRIPS_SQL = f"""WITH firsts AS (SELECT min(seq) AS seq FROM trip_feed GROUP BY value)
 SELECT * FROM ({DECODED_FEED_SQL}) WHERE seq IN (SELECT seq FROM firsts) AND seq NOT IN (SELECT seq FROM ({QUARANTINE_SQL}))

@@ -79,6 +79,7 @@ CASES = {
     "feed_landing": (stream_jobs.run_feed_landing, stream_jobs.FEED_LANDING_SQL),
     "stream_current_trips": (stream_jobs.run_stream_current_trips, stream_jobs.STREAM_CURRENT_TRIPS_SQL),
     "stream_busy_periods": (stream_jobs.run_stream_busy_periods, stream_jobs.STREAM_BUSY_PERIODS_SQL),
+    "stream_requests_met": (stream_jobs.run_stream_requests_met, stream_jobs.STREAM_REQUESTS_MET_SQL),
     "shareable_trips": (jobs.run_shareable_trips, sharing.SHAREABLE_TRIPS_SQL),
     "lookup_answers_as_of": (jobs.run_lookup_answers_as_of, lookups.LOOKUP_ANSWERS_AS_OF_SQL),
     "trip_lookup_layout": (jobs.run_trip_lookup_layout, cleaning.CLEAN_TRIPS_SQL),

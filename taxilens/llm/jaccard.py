@@ -13,7 +13,7 @@ similarity of 0.8 or more, and a component is what links connect.
    are joined at once.
 4. The others search their neighbourhood's inverted lists for nodes that occur in enough of
    them: short lists are merged through a heap, long ones probed by binary search. A large
-   neighbourhood is dealt out as a grid of bounded blocks.
+   neighbourhood is cut into bands of set sizes and dealt out as grids of bounded blocks.
 
 No step lists the pairs of a group, and no link is lost. Null texts and texts without words
 have no shingles, and every such document is its own component. Repeated rows each get their row. Rows with a null id
@@ -23,6 +23,7 @@ take part; a component of only such rows has a null id. Other input columns are
 from __future__ import annotations
 
 import heapq
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import groupby
@@ -39,8 +40,12 @@ from taxilens.session import run_folder
 
 #: Words in a shingle; least similarity in percent.
 SHINGLE, PERCENT = 5, 80
-#: Nodes of a neighbourhood that one task indexes or searches for at once.
-BLOCK = 500
+#: Nodes of a neighbourhood that one task indexes or searches for at once, and the shingles of them all.
+BLOCK, BLOCK_SHINGLES = 500, 500_000
+#: Linked sets differ less in size than this, so in a large neighbourhood only sets of neighbouring size bands meet.
+BAND = 1.26
+#: Bytes of text for each bucket of shingles; a bucket takes about as much memory again.
+BUCKET_BYTES = 32 << 20
 #: Rows whose shingles are counted together before they are shuffled, and the mark for "several of these".
 ROWS, SEVERAL = 50_000, 65_535
 #: Stands for a null id, so that it is never the smallest of a component with others.
@@ -115,15 +120,15 @@ def measure_sets(docs: DataFrame, buckets: int) -> DataFrame:
             owner = np.ascontiguousarray(every[:, 5:]).view("<u2").ravel()
             counted = (copies[at] > 1) & (owner != SEVERAL)
             ends = np.cumsum([len(p) for p in parts])
-            counts = [np.bincount(owner[a:b][counted[a:b]]).astype("<u4").tobytes() for a, b in zip([0, *ends], ends)]
-            rows = pd.concat([rows[rows["head"]], entries.assign(data=counts)])
+            found = [np.stack(np.unique(owner[a:b][counted[a:b]], return_counts=True)).astype("<u4").tobytes() for a, b in zip([0, *ends], ends)]
+            rows = pd.concat([rows[rows["head"]], entries.assign(data=found)[[len(f) > 0 for f in found]]])
         return rows[["chunk", "head", "data"]]
 
     def summed(rows: pd.DataFrame) -> pd.DataFrame:
         ids, node, size, shared = np.frombuffer(rows["data"][rows["head"]].iloc[0], "<i8").reshape(4, -1).copy()
         for data in rows["data"][~rows["head"]]:
-            more = np.frombuffer(data, "<u4")
-            shared[: len(more)] += more
+            row, more = np.frombuffer(data, "<u4").reshape(2, -1)
+            shared[row] += more
         return pd.DataFrame({"id": ids, "node": node, "n": size, "shared": shared})
 
     return (
@@ -223,23 +228,27 @@ def node_links(spark: SparkSession, sets: DataFrame, near: DataFrame, folder: st
     """Links (a, b) that connect all nodes connected by similarity."""
     sets.join(near, "node").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
-    leaders = members.groupBy("label").agg(F.max(F.struct("weight", "node", "n", "tokens")).alias("leader"))
-    leaders.select("label", F.col("leader.node").alias("leader"), F.col("leader.n").alias("leader_n"), F.col("leader.tokens").alias("leader_tokens")).write.parquet(f"{folder}/leaders")
+    leaders = members.groupBy("label").agg(F.max(F.struct("weight", "node", "n", "tokens")).alias("leader"), F.count("*").alias("members"))
+    leaders.select("label", "members", F.col("leader.node").alias("leader"), F.col("leader.n").alias("leader_n"), F.col("leader.tokens").alias("leader_tokens")).write.parquet(f"{folder}/leaders")
     overlap = F.size(F.array_intersect("tokens", "leader_tokens"))
     led = members.join(spark.read.parquet(f"{folder}/leaders"), "label").withColumn("linked", similar(overlap, F.col("n"), F.col("leader_n")))
-    led.select("label", "node", "tokens", "leader", "linked").write.parquet(f"{folder}/led")
+    large = F.col("members") > BLOCK
+    band = F.when(large, F.floor(F.log(F.col("n").cast("double")) / math.log(BAND))).otherwise(0).cast("int")
+    led.select("label", "node", "n", "tokens", "leader", "linked", large.alias("large"), band.alias("band")).write.parquet(f"{folder}/led")
     led = spark.read.parquet(f"{folder}/led")
     # Any link still unknown has a node at one end that is not linked to the leader.
-    sizes = led.groupBy("label").agg(F.count("*").alias("all"), F.count_if(~F.col("linked")).alias("rest")).where("rest > 0")
-    down = F.ceil(F.col("all") / BLOCK).cast("int")
-    across = F.ceil(F.col("rest") / BLOCK).cast("int")
-    sizes.select("label", down.alias("down"), across.alias("across")).write.parquet(f"{folder}/grid")
-    open_ones = led.select("label", "node", "tokens", "linked").join(spark.read.parquet(f"{folder}/grid"), "label")
+    near_bands = F.when(F.col("large"), F.sequence(F.col("band") - 1, F.col("band") + 1)).otherwise(F.array("band"))
+    searching = led.where("not linked").select("label", F.explode(near_bands).alias("band"), "node", "n", "tokens")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    down = led.groupBy("label", "band").agg(blocks.alias("down"))
+    across = searching.groupBy("label", "band").agg(blocks.alias("across"))
+    down.join(across, ["label", "band"]).write.parquet(f"{folder}/grid")
+    grid = spark.read.parquet(f"{folder}/grid")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
-    index = open_ones.select("label", own("down").alias("i"), every("across").alias("j"), "node", "tokens", F.lit(True).alias("indexed"))
-    search = open_ones.where("not linked").select("label", every("down").alias("i"), own("across").alias("j"), "node", "tokens", F.lit(False).alias("indexed"))
-    found = index.unionAll(search).groupBy("label", "i", "j").applyInPandas(search_block, "a long, b long")
+    index = led.join(grid, ["label", "band"]).select("label", "band", own("down").alias("i"), every("across").alias("j"), "node", "tokens", F.lit(True).alias("indexed"))
+    search = searching.join(grid, ["label", "band"]).select("label", "band", every("down").alias("i"), own("across").alias("j"), "node", "tokens", F.lit(False).alias("indexed"))
+    found = index.unionAll(search).groupBy("label", "band", "i", "j").applyInPandas(search_block, "a long, b long")
     return led.where("linked").select(F.col("node").alias("a"), F.col("leader").alias("b")).unionAll(found)
 
 
@@ -248,7 +257,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     folder = run_folder(spark, "jaccard")
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
-    buckets = max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(64, size // BUCKET_BYTES)
     measure_sets(texts, buckets).write.parquet(f"{folder}/measured")
     measured = spark.read.parquet(f"{folder}/measured")
 

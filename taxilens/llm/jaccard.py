@@ -31,6 +31,7 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +47,8 @@ BLOCK, BLOCK_SHINGLES = 500, 500_000
 BAND = 1.26
 #: Bytes of text for each bucket of shingles; a bucket takes about as much memory again.
 BUCKET_BYTES = 32 << 20
-#: Rows whose shingles are counted together before they are shuffled, and the mark for "several of these".
-ROWS, SEVERAL = 50_000, 65_535
+#: Rows and bytes of text whose shingles are counted together before they are shuffled, and the mark for "several of these".
+ROWS, PART_BYTES, SEVERAL = 50_000, 8 << 20, 65_535
 #: Stands for a null id, so that it is never the smallest of a component with others.
 NO_ID = 2**63 - 1
 
@@ -82,11 +83,19 @@ def set_prints(row: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
     return scrambled(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of at most ROWS rows and about PART_BYTES of text in ``column``; a longer text is not cut."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    part = ends // PART_BYTES * batch.num_rows + np.arange(batch.num_rows) // ROWS
+    bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(bounds, bounds[1:]) if a < b)
+
+
 def measure_sets(docs: DataFrame, buckets: int) -> DataFrame:
     """id, node (fingerprint of the set), n (its size) and shared (shingles that other documents have too)."""
 
     def scattered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
+        for batch in (part for b in batches for part in parts(b, 2)):
             row, shingle = shingle_sets(batch.column(2))
             size, prints = np.bincount(row, minlength=batch.num_rows), set_prints(row, shingle, batch.num_rows)
             order = np.argsort(shingle, kind="stable")
@@ -112,14 +121,14 @@ def measure_sets(docs: DataFrame, buckets: int) -> DataFrame:
         """In place of a bucket's entries, how many of them each row shares with other chunks."""
         entries = rows[~rows["head"]]
         if len(entries):
-            parts = [np.frombuffer(d, "u1").reshape(-1, 7) for d in entries["data"]]
-            every = np.concatenate(parts)
+            pieces = [np.frombuffer(d, "u1").reshape(-1, 7) for d in entries["data"]]
+            every = np.concatenate(pieces)
             shingle = np.zeros((len(every), 8), "u1")
             shingle[:, :5] = every[:, :5]
             _, at, copies = np.unique(shingle.view("<u8").ravel(), return_inverse=True, return_counts=True)
             owner = np.ascontiguousarray(every[:, 5:]).view("<u2").ravel()
             counted = (copies[at] > 1) & (owner != SEVERAL)
-            ends = np.cumsum([len(p) for p in parts])
+            ends = np.cumsum([len(p) for p in pieces])
             found = [np.stack(np.unique(owner[a:b][counted[a:b]], return_counts=True)).astype("<u4").tobytes() for a, b in zip([0, *ends], ends)]
             rows = pd.concat([rows[rows["head"]], entries.assign(data=found)[[len(f) > 0 for f in found]]])
         return rows[["chunk", "head", "data"]]

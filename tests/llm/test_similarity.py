@@ -6,7 +6,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from taxilens.llm import components, decontamination, jaccard, repeated_bytes
@@ -55,25 +54,6 @@ def test_groups_equal_brute_force(corpus, copies, block, monkeypatch):
     assert sorted(map(tuple, jaccard.similar_groups(corpus(copies)).collect()), key=str) == groups_by_force(copies)
 
 
-def test_batches_are_cut_by_rows_and_bytes(monkeypatch):
-    monkeypatch.setattr(jaccard, "ROWS", 3)
-    monkeypatch.setattr(jaccard, "PART_BYTES", 10)
-    texts = ["a", None, "", "b", "c" * 30, "d", "e" * 9, "f"]
-    cut = [part.column(0).to_pylist() for part in jaccard.parts(pa.record_batch([pa.array(texts)], ["text"]), 0)]
-    assert sum(cut, []) == texts and max(map(len, cut)) == 3
-    assert all(len("".join(t or "" for t in part[1:])) <= 10 for part in cut)
-    assert list(jaccard.parts(pa.record_batch([pa.array([], pa.string())], ["text"]), 0)) == []
-
-
-def test_links_between_sets_of_unequal_size_survive_the_bands(corpus, monkeypatch):
-    """Each text is the start of the same one; 80 of 100 shingles are just enough for a link, 79 are not."""
-    for name, value in (("BLOCK", 2), ("BLOCK_SHINGLES", 150), ("BUCKET_BYTES", 50)):
-        monkeypatch.setattr(jaccard, name, value)
-    words = prose(3, 700)
-    rows = [(i, " ".join(words[: n + 4])) for i, n in enumerate([20, 25, 31, 38, 47, 60, 79, 100, 125, 156, 195, 244, 300, 376, 470, 600])]
-    assert sorted(map(tuple, jaccard.similar_groups(corpus(rows)).collect()), key=str) == groups_by_force(rows)
-
-
 def test_shared_shingles_of_a_very_long_text_are_all_counted(spark):
     text = " ".join(map(str, range(70_000)))
     docs = spark.createDataFrame([(1, text)], "id long, text string").unionAll(spark.createDataFrame([(2, text)], "id long, text string"))

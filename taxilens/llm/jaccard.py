@@ -41,6 +41,8 @@ from taxilens.session import run_folder
 SHINGLE, PERCENT = 5, 80
 #: Nodes of a neighbourhood that one task indexes or searches for at once.
 BLOCK = 500
+#: Sets of one index differ in size by this factor at most.
+BAND = 1.03
 #: Rows whose shingles are counted together before they are shuffled, and the mark for "several of these".
 ROWS, SEVERAL = 50_000, 65_535
 #: Stands for a null id, so that it is never the smallest of a component with others.
@@ -104,7 +106,7 @@ def measure_sets(docs: DataFrame, buckets: int) -> DataFrame:
             )
 
     def marked(rows: pd.DataFrame) -> pd.DataFrame:
-        """In place of a bucket's entries, how many of them each row shares with other chunks."""
+        """In place of a bucket's entries, the row of each that other chunks have too."""
         entries = rows[~rows["head"]]
         if len(entries):
             parts = [np.frombuffer(d, "u1").reshape(-1, 7) for d in entries["data"]]
@@ -115,15 +117,14 @@ def measure_sets(docs: DataFrame, buckets: int) -> DataFrame:
             owner = np.ascontiguousarray(every[:, 5:]).view("<u2").ravel()
             counted = (copies[at] > 1) & (owner != SEVERAL)
             ends = np.cumsum([len(p) for p in parts])
-            counts = [np.bincount(owner[a:b][counted[a:b]]).astype("<u4").tobytes() for a, b in zip([0, *ends], ends)]
-            rows = pd.concat([rows[rows["head"]], entries.assign(data=counts)])
+            found = [owner[a:b][counted[a:b]].tobytes() for a, b in zip([0, *ends], ends)]
+            rows = pd.concat([rows[rows["head"]], entries.assign(data=found)])
         return rows[["chunk", "head", "data"]]
 
     def summed(rows: pd.DataFrame) -> pd.DataFrame:
         ids, node, size, shared = np.frombuffer(rows["data"][rows["head"]].iloc[0], "<i8").reshape(4, -1).copy()
         for data in rows["data"][~rows["head"]]:
-            more = np.frombuffer(data, "<u4")
-            shared[: len(more)] += more
+            shared += np.bincount(np.frombuffer(data, "<u2"), minlength=len(shared))
         return pd.DataFrame({"id": ids, "node": node, "n": size, "shared": shared})
 
     return (
@@ -191,11 +192,20 @@ def divide_skip(lists: list[list[int]], least: int) -> dict[int, int]:
 
 
 def search_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links between the searching nodes of a block and its indexed ones, as few as connect the same nodes."""
-    indexed, searching = rows[rows["indexed"]], rows[~rows["indexed"]]
-    sizes = [len(t) for t in indexed["tokens"]]
-    inverted: dict[int, list[int]] = {}
-    for i, tokens in enumerate(indexed["tokens"]):
+    """Links between the searching nodes of a block and its indexed ones, as few as connect the same nodes.
+
+    Nodes of about one size have an index of their own. Two sets of one size must agree in eight ninths,
+    not just four fifths. Most variants of one text that are not linked to it share less than that with
+    all others together, so they are passed over without a search.
+    """
+    indexed, searching = rows[rows["indexed"]].sort_values("n", kind="stable"), rows[~rows["indexed"]]
+    names, sizes = indexed["node"].tolist(), indexed["n"].tolist()
+    bands: list[tuple[int, int, dict[int, list[int]]]] = []
+    for i, (n, tokens) in enumerate(zip(sizes, indexed["tokens"])):
+        if not bands or n > bands[-1][0] * BAND:
+            bands.append((n, n, {}))
+        smallest, _, inverted = bands[-1]
+        bands[-1] = smallest, n, inverted
         for token in tokens.tolist():
             inverted.setdefault(token, []).append(i)
     parent = {}
@@ -205,17 +215,20 @@ def search_block(rows: pd.DataFrame) -> pd.DataFrame:
             parent[x] = x = parent[parent[x]]
         return x
 
-    links, names = [], indexed["node"].tolist()
-    for node, tokens in zip(searching["node"].tolist(), searching["tokens"]):
-        n = len(tokens)
-        least = -(-n * PERCENT // 100)
-        lists = [inverted[t] for t in tokens.tolist() if t in inverted]
-        if len(lists) < least:
-            continue
-        for i, overlap in divide_skip(lists, least).items():
-            if similar(overlap, n, sizes[i]) and root(node) != root(names[i]):
-                parent[root(node)] = root(names[i])
-                links.append((node, names[i]))
+    links = []
+    for node, n, tokens in zip(searching["node"].tolist(), searching["n"].tolist(), searching["tokens"]):
+        tokens = tokens.tolist()
+        for smallest, largest, inverted in bands:
+            least = -(-(n + smallest) * PERCENT // (100 + PERCENT))
+            if least > min(n, largest):
+                continue
+            lists = [inverted[t] for t in tokens if t in inverted]
+            if len(lists) < least:
+                continue
+            for i, overlap in divide_skip(lists, least).items():
+                if similar(overlap, n, sizes[i]) and root(node) != root(names[i]):
+                    parent[root(node)] = root(names[i])
+                    links.append((node, names[i]))
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
@@ -237,8 +250,8 @@ def node_links(spark: SparkSession, sets: DataFrame, near: DataFrame, folder: st
     open_ones = led.select("label", "node", "tokens", "linked").join(spark.read.parquet(f"{folder}/grid"), "label")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
-    index = open_ones.select("label", own("down").alias("i"), every("across").alias("j"), "node", "tokens", F.lit(True).alias("indexed"))
-    search = open_ones.where("not linked").select("label", every("down").alias("i"), own("across").alias("j"), "node", "tokens", F.lit(False).alias("indexed"))
+    index = open_ones.select("label", own("down").alias("i"), every("across").alias("j"), "node", F.size("tokens").alias("n"), "tokens", F.lit(True).alias("indexed"))
+    search = open_ones.where("not linked").select("label", every("down").alias("i"), own("across").alias("j"), "node", F.size("tokens").alias("n"), "tokens", F.lit(False).alias("indexed"))
     found = index.unionAll(search).groupBy("label", "i", "j").applyInPandas(search_block, "a long, b long")
     return led.where("linked").select(F.col("node").alias("a"), F.col("leader").alias("b")).unionAll(found)
 

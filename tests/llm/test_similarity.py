@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from taxilens.llm import components, decontamination, jaccard, repeated_bytes
@@ -82,6 +83,27 @@ def test_divide_skip_counts():
         assert jaccard.divide_skip(lists, least) == {v: n for v, n in Counter(v for x in lists for v in x).items() if n >= least}
 
 
+def test_distant_variants_of_one_text_are_not_searched_for(monkeypatch):
+    """Each variant shares 85 of 100 shingles with the text: enough for a much smaller partner, too little for one of its size."""
+    say = random.Random(0)
+    sets = [np.array(sorted(say.sample(range(100), 85)) + list(range(1000 * i, 1000 * i + 15))) for i in range(1, 41)]
+    nodes = pd.DataFrame({"node": range(40), "n": 100, "tokens": sets})
+    searched = []
+    monkeypatch.setattr(jaccard, "divide_skip", lambda lists, least: searched.append(least) or {})
+    jaccard.search_block(pd.concat([nodes.assign(indexed=True), nodes.assign(node=nodes["node"] + 40, tokens=nodes["tokens"].map(lambda t: np.where(t < 100, t, -t)), indexed=False)]))
+    assert not searched
+
+
+def test_search_finds_partners_of_all_sizes():
+    say = random.Random(1)
+    sets = [np.array(say.sample(range(120), say.randrange(70, 121))) for _ in range(60)]
+    nodes = pd.DataFrame({"node": range(60), "n": [len(s) for s in sets], "tokens": sets})
+    for i in range(60):
+        found = jaccard.search_block(pd.concat([nodes.drop(i).assign(indexed=True), nodes[i : i + 1].assign(indexed=False)]))
+        both = [(len(set(sets[i]) & set(s)), len(set(sets[i]) | set(s))) for s in sets]
+        assert sorted(found["b"]) == [j for j, (shared, every) in enumerate(both) if j != i and 100 * shared >= 80 * every]
+
+
 def test_components_of_a_chain(spark, scratch):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 100)], "a long, b long")
     labels = {r.node: r.label for r in components.connected_components(spark, edges, scratch + "/graph").collect()}

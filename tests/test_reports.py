@@ -256,6 +256,17 @@ def test_salted_lookup_listing_equals_broadcast_listing(spark, data_root):
     assert rows and rows == sorted((tuple(r) for r in salted.collect()), key=repr)
 
 
+def test_lookup_listing_joins_lists_of_requests(spark, monkeypatch):
+    clean = _clean(spark, [trip(when=D(2025, 1, 1, 18), id="a"), trip(when=D(2025, 2, 1, 18), id="b")])
+    requests = spark.range(20).selectExpr("id request_id", "-73.99D longitude", "40.75D latitude", "18 hour")
+    for per_list in (50_000, 3):
+        monkeypatch.setattr(lookups, "REQUESTS_PER_LIST", per_list)
+        pairs = lookups.lookup_request_trips(requests, clean)
+        assert sorted((r["request_id"], r["id"]) for r in pairs.collect()) == [(i, t) for i in range(20) for t in "ab"]
+        plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+        assert "Generate explode" in plan.split("Join")[0]
+
+
 def test_trips_under_way_match_a_sweep(spark, data_root):
     folder = f"{data_root}/sf0.001"
     rows = [r for r in clean_trips(read_trips(spark, f"{folder}/taxi_trips.parquet")).collect() if r.pickup_datetime and r.dropoff_datetime]

@@ -132,6 +132,15 @@ def test_removed_bytes_equal_brute_force(corpus, copies, most, monkeypatch):
     assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in got), key=str) == removed_by_force(rows, 400)
 
 
+def test_what_is_left_of_each_document_is_returned(spark, corpus, scratch):
+    # A made-up passage of 80 words that two of three documents share.
+    shared, before, after, other = (" ".join(prose(k, n)) for k, n in ((90, 80), (91, 20), (92, 20), (93, 100)))
+    corpus([(1, f"{before}<{shared}>{after}"), (2, f"{after}[{shared}]{before}"), (3, other)]).write.parquet(f"{scratch}/documents.parquet")
+    left = {r.doc_id: (bytes(r.kept).decode(), r.kept_sha256) for r in repeated_bytes.run_repeated_bytes(spark, scratch).collect()}
+    expected = {1: f"{before}<>{after}", 2: f"{after}[]{before}", 3: other}
+    assert left == {i: (text, hashlib.sha256(text.encode()).hexdigest()) for i, text in expected.items()}
+
+
 def test_matching_statistics():
     texts = [b"abracadabra", b"cadabrac", b"zz", b"", b"abr"]
     index = repeated_bytes.RunIndex(texts)
